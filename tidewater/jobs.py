@@ -4,9 +4,12 @@ session's shared work folder (``spark.checkpoint.dir``)."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewater.plans import sales
+from tidewater.plans import analytics, sales, staging
 from tidewater.session import run_dir
 from tidewater.sources.tables import read_table
 
@@ -72,3 +75,125 @@ def sales_csv_export(spark: SparkSession, root: str) -> DataFrame:
 def sales_query_comparison(spark: SparkSession, root: str) -> DataFrame:
     tx, products = _sales_inputs(spark, root)
     return sales.sales_query_comparison(spark, tx, products, run_dir(spark, "sales_query_comparison")).summary
+
+
+# ---------------------------------------------------------------- staging
+
+MERGE_DAY = dt.date(2025, 7, 15)
+
+
+def _stage_transactions(spark: SparkSession, root: str, out: str) -> DataFrame:
+    tx = read_table(spark, root, "shop_transactions")
+    staging.stg_transactions_rejects(tx).write.mode("overwrite").parquet(f"{out}/stg_transactions_rejects")
+    return staging.write_table(spark, staging.stg_transactions(tx), f"{out}/stg_transactions")
+
+
+def stg_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return _stage_transactions(spark, root, run_dir(spark, "stg_transactions"))
+
+
+def stg_transactions_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return staging.stg_transactions_rejects(read_table(spark, root, "shop_transactions"))
+
+
+def stg_transactions_merge(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stg_transactions_merge")
+    tx = read_table(spark, root, "shop_transactions")
+    day = F.col("ingest_date")
+    stored = staging.write_table(spark, staging.stg_transactions(tx.filter(day < F.lit(MERGE_DAY))), f"{out}/v1")
+    merged = staging.merge_transactions(stored, tx.filter(day >= F.lit(MERGE_DAY)))
+    return staging.write_table(spark, merged, f"{out}/v2")
+
+
+def stg_products(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stg_products")
+    return staging.write_table(spark, staging.stg_products(read_table(spark, root, "product_feed")), f"{out}/stg_products")
+
+
+def stg_products_merge(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stg_products_merge")
+    feed = read_table(spark, root, "product_feed")
+    day = F.col("ingest_date")
+    old = feed.filter(day < F.lit(MERGE_DAY))
+    stored = staging.write_table(spark, staging.stg_products(old), f"{out}/v1/table")
+    versions = staging.write_table(spark, staging.product_versions(old), f"{out}/v1/versions")
+    table, new_versions = staging.merge_products(stored, versions, feed.filter(day >= F.lit(MERGE_DAY)))
+    new_versions.write.mode("overwrite").parquet(f"{out}/v2/versions")
+    return staging.write_table(spark, table, f"{out}/v2/table")
+
+
+def log_parse_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return staging.log_parse_rejects(read_table(spark, root, "nav_log_lines"))
+
+
+def stg_logs(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stg_logs")
+    lines = read_table(spark, root, "nav_log_lines")
+    staging.log_parse_rejects(lines).write.mode("overwrite").parquet(f"{out}/log_parse_rejects")
+    return staging.write_table(spark, staging.stg_logs(lines), f"{out}/stg_logs")
+
+
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return staging.user_sessions(staging.stg_logs(read_table(spark, root, "nav_log_lines")))
+
+
+def late_log_events(spark: SparkSession, root: str) -> DataFrame:
+    return staging.late_log_events(staging.unique_events(read_table(spark, root, "nav_log_lines")))
+
+
+def sales_data_quality_daily(spark: SparkSession, root: str) -> DataFrame:
+    return staging.sales_data_quality_daily(*_sales_inputs(spark, root))
+
+
+# ---------------------------------------------------------------- analytics
+
+def _fct(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.fct_sales(staging.stg_transactions(read_table(spark, root, "shop_transactions")),
+                               staging.stg_products(read_table(spark, root, "product_feed")))
+
+
+def _dim(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.dim_products(staging.stg_products(read_table(spark, root, "product_feed")),
+                                  read_table(spark, root, "category_tree"))
+
+
+def _logs(spark: SparkSession, root: str) -> DataFrame:
+    return staging.stg_logs(read_table(spark, root, "nav_log_lines"))
+
+
+def fct_sales(spark: SparkSession, root: str) -> DataFrame:
+    return staging.write_table(spark, _fct(spark, root), f"{run_dir(spark, 'fct_sales')}/fct_sales")
+
+
+def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    return staging.write_table(spark, _dim(spark, root), f"{run_dir(spark, 'dim_products')}/dim_products")
+
+
+def dim_users(spark: SparkSession, root: str) -> DataFrame:
+    users = analytics.dim_users(_logs(spark, root), _fct(spark, root))
+    return staging.write_table(spark, users, f"{run_dir(spark, 'dim_users')}/dim_users")
+
+
+def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    funnel = analytics.conversion_funnel(staging.unique_events(read_table(spark, root, "nav_log_lines")))
+    return staging.write_table(spark, funnel, f"{run_dir(spark, 'conversion_funnel')}/conversion_funnel")
+
+
+def sales_by_period(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.sales_by_period(_fct(spark, root), "month")
+
+
+def product_performance(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.product_performance(_fct(spark, root), _dim(spark, root))
+
+
+def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_products_per_category(analytics.product_performance(_fct(spark, root), _dim(spark, root)))
+
+
+def daily_visitors_approx(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.daily_visitors_approx(staging.unique_events(read_table(spark, root, "nav_log_lines")))
+
+
+def product_reach_approx(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.product_reach_approx(staging.unique_events(read_table(spark, root, "nav_log_lines")))
