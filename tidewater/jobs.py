@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.plans import analytics, sales, staging
+from tidewater.plans import analytics, catalog, reports, sales, staging
 from tidewater.session import run_dir
 from tidewater.sources.tables import read_table
 
@@ -197,3 +197,83 @@ def daily_visitors_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def product_reach_approx(spark: SparkSession, root: str) -> DataFrame:
     return analytics.product_reach_approx(staging.unique_events(read_table(spark, root, "nav_log_lines")))
+
+
+# ---------------------------------------------------------------- catalog
+
+def _catalog(spark: SparkSession, root: str) -> catalog.CatalogTables:
+    return catalog.build_tables(read_table(spark, root, "api_responses"))
+
+
+def catalog_entities(spark: SparkSession, root: str) -> DataFrame:
+    return _catalog(spark, root).entities
+
+
+def catalog_entity_types(spark: SparkSession, root: str) -> DataFrame:
+    return _catalog(spark, root).entity_types
+
+
+def catalog_entity_abilities(spark: SparkSession, root: str) -> DataFrame:
+    return _catalog(spark, root).entity_abilities
+
+
+def catalog_entity_moves(spark: SparkSession, root: str) -> DataFrame:
+    return _catalog(spark, root).entity_moves
+
+
+def catalog_entity_stats(spark: SparkSession, root: str) -> DataFrame:
+    return _catalog(spark, root).stats
+
+
+def catalog_name_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.name_dimensions(_catalog(spark, root))
+
+
+def species_generation_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return _catalog(spark, root).lookup
+
+
+def rejected_documents(spark: SparkSession, root: str) -> DataFrame:
+    rejects = _catalog(spark, root).rejected
+    return staging.write_table(spark, rejects, f"{run_dir(spark, 'rejected_documents')}/rejected_documents")
+
+
+def entity_overview(spark: SparkSession, root: str) -> DataFrame:
+    return reports.entity_overview(_catalog(spark, root))
+
+
+def entities_with_types(spark: SparkSession, root: str) -> DataFrame:
+    return reports.entities_with_types(_catalog(spark, root))
+
+
+def entities_with_abilities(spark: SparkSession, root: str) -> DataFrame:
+    return reports.entities_with_abilities(_catalog(spark, root))
+
+
+def entities_with_stats(spark: SparkSession, root: str) -> DataFrame:
+    return reports.entities_with_stats(_catalog(spark, root))
+
+
+def top_entities_by_stat(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_entities_by_stat(_catalog(spark, root), "hp", 10)
+
+
+def entities_per_generation(spark: SparkSession, root: str) -> DataFrame:
+    return reports.entities_per_generation(_catalog(spark, root))
+
+
+def most_common_types(spark: SparkSession, root: str) -> DataFrame:
+    return reports.most_common_types(_catalog(spark, root))
+
+
+def moves_per_method(spark: SparkSession, root: str) -> DataFrame:
+    return reports.moves_per_method(_catalog(spark, root))
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = _catalog(spark, root)
+    return reports.table_row_counts({n: t.table(n) for n in catalog.TABLE_ORDER})
+
+
+def catalog_report_export(spark: SparkSession, root: str) -> DataFrame:
+    return reports.catalog_report_export(spark, _catalog(spark, root), run_dir(spark, "catalog_report_export"))

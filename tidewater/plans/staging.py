@@ -170,7 +170,7 @@ def log_events(lines: DataFrame) -> DataFrame:
         F.lower(strip_whitespace(F.expr("variant_get(_v, '$.event_type', 'string')"))).alias("event_type"),
         _number("$.product_id", "bigint").alias("product_id"),
         _number("$.value", "double").alias("value"),
-        F.when(_vtype("$.props") != "NULL", F.expr("to_json(variant_get(_v, '$.props'))")).alias("props"),
+        F.when(_vtype("$.props") != "VOID", F.expr("to_json(variant_get(_v, '$.props'))")).alias("props"),
         "received_at", "ingest_date", F.col("line").alias("_line"),
     )
 
