@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.plans import analytics, catalog, reports, sales, staging
+from tidewater.plans import analytics, catalog, catalog_store, reports, sales, staging
 from tidewater.session import run_dir
 from tidewater.sources.tables import read_table
 
@@ -277,3 +277,66 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_report_export(spark: SparkSession, root: str) -> DataFrame:
     return reports.catalog_report_export(spark, _catalog(spark, root), run_dir(spark, "catalog_report_export"))
+
+
+# ---------------------------------------------------------------- catalog load, listing and health
+
+SKIP_CUTOFF = dt.date(2025, 6, 11)
+
+
+def _loaded_store(spark: SparkSession, root: str, job: str) -> catalog_store.CatalogStore:
+    store = catalog_store.CatalogStore(spark, f"{run_dir(spark, job)}/store")
+    store.load(read_table(spark, root, "api_responses"), batch="initial")
+    return store
+
+
+def catalog_extract_load(spark: SparkSession, root: str) -> DataFrame:
+    return _loaded_store(spark, root, "catalog_extract_load").row_counts()
+
+
+def skip_loaded_entities(spark: SparkSession, root: str) -> DataFrame:
+    responses = read_table(spark, root, "api_responses")
+    day = F.col("ingest_date")
+    stored = catalog.build_tables(responses.filter(day < F.lit(SKIP_CUTOFF))).entities.select("id")
+    return catalog_store.skip_loaded_entities(responses.filter(day >= F.lit(SKIP_CUTOFF)), stored)
+
+
+def catalog_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    summary = catalog_store.catalog_load_summary(read_table(spark, root, "api_responses"))
+    return staging.write_table(spark, summary, f"{run_dir(spark, 'catalog_load_summary')}/summary")
+
+
+def catalog_constraint_check(spark: SparkSession, root: str) -> DataFrame:
+    store = _loaded_store(spark, root, "catalog_constraint_check")
+    return catalog_store.constraint_violations(store.tables())
+
+
+def cascade_delete_entities(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "cascade_delete_entities")
+    store = catalog_store.CatalogStore(spark, f"{out}/store")
+    store.load(read_table(spark, root, "api_responses"), batch="initial")
+    tables = store.tables()
+    reduced = catalog_store.cascade_delete(
+        tables, tables["entities"].filter(F.col("generation") == "unknown").select("id"),
+        tables["types"].filter(F.col("name") == "myth").select("id"))
+    written = {n: staging.write_table(spark, df, f"{out}/reduced/{n}", catalog.TABLE_SCHEMAS[n])
+               for n, df in reduced.items()}
+    return reports.table_row_counts(written)
+
+
+def rest_page_listing(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_store.rest_page_listing(read_table(spark, root, "api_responses"))
+
+
+def listing_coverage(spark: SparkSession, root: str) -> DataFrame:
+    responses = read_table(spark, root, "api_responses")
+    return catalog_store.listing_coverage(responses, catalog.build_tables(responses).entities)
+
+
+def api_fetch_health(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_store.api_fetch_health(read_table(spark, root, "api_responses"))
+
+
+def stg_api(spark: SparkSession, root: str) -> DataFrame:
+    staged = catalog_store.stg_api(read_table(spark, root, "api_responses"))
+    return staging.write_table(spark, staged, f"{run_dir(spark, 'stg_api')}/stg_api")

@@ -12,6 +12,7 @@ Tables: ``entities``, the name dimensions ``types``, ``abilities`` and ``moves``
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -278,16 +279,19 @@ def _empty_dimension(loaded: DataFrame) -> DataFrame:
     return loaded.sparkSession.createDataFrame([], DIMENSION_SCHEMA)
 
 
-def build_tables(responses: DataFrame, stored: dict[str, DataFrame] | None = None) -> CatalogTables:
+def build_tables(responses: DataFrame, stored: dict[str, DataFrame] | None = None,
+                 materialize: Callable[[DataFrame], DataFrame] | None = None) -> CatalogTables:
     """Derive the eight tables for the responses not yet stored.
 
     With ``stored`` (the committed tables), stored ids are skipped before validation and the name
     dimensions are extended get-or-create; the returned dimensions are complete (old and new rows),
-    the other tables hold only the new rows.
+    the other tables hold only the new rows. ``materialize`` (for example a write and read-back)
+    is applied to the selected loading documents, so the eight tables derived from them do not each
+    repeat the parse and the selection.
     """
     stored = stored or {}
     sel = select_documents(responses, stored.get("entities"))
-    loaded = sel.loaded
+    loaded = sel.loaded if materialize is None else materialize(sel.loaded)
     lookup = species_generation_lookup(loaded, responses)
     entities = entity_rows(loaded, lookup)
 
