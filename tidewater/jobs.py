@@ -8,10 +8,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidewater.plans import analytics, catalog, catalog_store, reports, sales, staging
+from tidewater.plans import analytics, catalog, catalog_store, layers, reports, sales, staging
 from tidewater.session import run_dir
-from tidewater.sources.tables import read_table
+from tidewater.sources import raw_zone, rest
+from tidewater.sources.tables import SCHEMAS, read_table, table_path
+from tidewater.streaming import collect, sessions
 
 
 def _sales_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -340,3 +343,72 @@ def api_fetch_health(spark: SparkSession, root: str) -> DataFrame:
 def stg_api(spark: SparkSession, root: str) -> DataFrame:
     staged = catalog_store.stg_api(read_table(spark, root, "api_responses"))
     return staging.write_table(spark, staged, f"{run_dir(spark, 'stg_api')}/stg_api")
+
+
+# ---------------------------------------------------------------- raw zone and streams
+
+INGEST_DAY = dt.date(2025, 7, 1)
+
+
+def raw_zone_landing(spark: SparkSession, root: str) -> DataFrame:
+    zone = f"{run_dir(spark, 'raw_zone_landing')}/raw"
+    for source, table in raw_zone.RAW_SOURCES.items():
+        raw_zone.land(read_table(spark, root, table), zone, source)
+    return raw_zone.landed_counts(spark, zone, {s: SCHEMAS[t] for s, t in raw_zone.RAW_SOURCES.items()})
+
+
+def transactions_daily_ingest(spark: SparkSession, root: str) -> DataFrame:
+    zone = f"{run_dir(spark, 'transactions_daily_ingest')}/raw"
+    export = read_table(spark, root, "shop_transactions").filter(F.col("ingest_date") == F.lit(INGEST_DAY))
+    raw_zone.land(export, zone, "transactions")
+    return raw_zone.read_day(spark, zone, "transactions", SCHEMAS["shop_transactions"], INGEST_DAY)
+
+
+def log_stream_collect(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "log_stream_collect")
+    collect.collect_logs(spark, root, f"{out}/raw_logs", f"{out}/checkpoint", pattern="nav_log_lines.parquet")
+    return collect.read_sink(spark, f"{out}/raw_logs", T.StructType(
+        [f for f in SCHEMAS["nav_log_lines"].fields if f.name != "user_id"])).select("received_at", "ingest_date", "line")
+
+
+def stream_sessions(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stream_sessions")
+    sessions.stream_sessions(spark, root, f"{out}/sessions", f"{out}/checkpoint", pattern="nav_log_lines.parquet")
+    return sessions.close_open_sessions(spark, read_table(spark, root, "nav_log_lines"), f"{out}/sessions")
+
+
+# ---------------------------------------------------------------- layer entry points
+
+def _staging_refresh(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
+    return layers.refresh_staging(
+        spark, read_table(spark, root, "shop_transactions"), read_table(spark, root, "product_feed"),
+        read_table(spark, root, "nav_log_lines"), read_table(spark, root, "api_responses"), f"{out}/staging")
+
+
+def staging_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return layers.row_counts(_staging_refresh(spark, root, run_dir(spark, "staging_refresh")))
+
+
+def analytics_refresh(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "analytics_refresh")
+    stg = _staging_refresh(spark, root, out)
+    return layers.row_counts(layers.refresh_analytics(
+        spark, stg, read_table(spark, root, "category_tree"), f"{out}/analytics"))
+
+
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "dashboard_refresh")
+    stg = _staging_refresh(spark, root, out)
+    fct = staging.write_table(spark, analytics.fct_sales(stg["stg_transactions"], stg["stg_products"]),
+                              f"{out}/analytics/fct_sales")
+    dim = staging.write_table(spark, analytics.dim_products(stg["stg_products"], read_table(spark, root, "category_tree")),
+                              f"{out}/analytics/dim_products")
+    return layers.row_counts(layers.refresh_dashboards(spark, fct, dim, stg["stg_logs"], f"{out}/dashboards"))
+
+
+def rest_document_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch the listed entity documents that were never fetched, from the live API."""
+    responses = read_table(spark, root, "api_responses")
+    listed = catalog_store.rest_page_listing(responses, check=False).select("url").distinct()
+    missing = listed.join(responses.select("url").distinct(), "url", "left_anti")
+    return rest.fetch_documents(missing, "url")

@@ -8,6 +8,7 @@ they read back as empty strings rather than NULL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WRITE_OPTIONS = {
@@ -25,6 +26,10 @@ WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# A quoted empty field ("") is read as this marker and turned back into an empty string, so empty
+# strings and NULLs (unquoted empty fields) survive a round trip.
+EMPTY_MARKER = "\u0000"
+
 READ_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -32,7 +37,7 @@ READ_OPTIONS = {
     "escape": '"',
     "encoding": "UTF-8",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
@@ -52,6 +57,13 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
+def restore_empty_strings(df: DataFrame) -> DataFrame:
+    """Turn the empty-field marker back into empty strings in every string column."""
+    cols = [F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields]
+    return df.select(*cols)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` (or any file of that dialect) with a declared schema."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return restore_empty_strings(spark.read.schema(schema).options(**READ_OPTIONS).csv(path))
