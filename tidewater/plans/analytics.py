@@ -7,7 +7,7 @@
 * ``sales_by_period``     sales by period and category with the corrected query's measures
 * ``product_performance`` units, revenue, mean price and buyers per product (unsold included)
 * ``top_products_per_category`` the five best products by revenue in each category
-* ``daily_visitors_approx`` / ``product_reach_approx`` HyperLogLog++ distinct counts for dashboards
+* ``daily_visitors_approx`` / ``product_reach_approx`` HLL-sketch distinct counts for dashboards
 
 The category tree is a fixed ten-row vocabulary and is the only broadcast side chosen here; every other
 join is left to Spark's size-based planning (AQE), which broadcasts a side only after measuring it.
@@ -23,7 +23,9 @@ from tidewater.functions.tiers import corrected_tier
 from tidewater.functions.timeparse import utc_date
 from tidewater.operators.dedup import first_per_key
 
-APPROX_RSD = 0.01
+# log2 of the number of HLL sketch buckets: relative standard error about 0.8%, and small groups are
+# counted (practically) exactly while the sketch is still in its coupon-list mode.
+HLL_LG_K = 14
 
 
 def fct_sales(stg_transactions: DataFrame, stg_products: DataFrame) -> DataFrame:
@@ -162,17 +164,25 @@ def top_products_per_category(performance: DataFrame, k: int = 5) -> DataFrame:
             .select("category", F.col("rank").cast("int"), "sku", "product_name", "revenue"))
 
 
-def daily_visitors_approx(stg_logs: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Approximate distinct identified visitors per UTC day (HyperLogLog++, mergeable partials)."""
+def _distinct_estimate(col: str, lg_k: int):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def daily_visitors_approx(stg_logs: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Approximate distinct identified visitors per UTC day.
+
+    HLL sketches are built per task and merged after the shuffle, so a day's visitors never gather in
+    one place; keeping ``hll_sketch_agg`` results instead of estimates allows rollups over days.
+    """
     return (stg_logs.filter(F.col("user_id").isNotNull())
             .groupBy(utc_date("ts").alias("day"))
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("visitors")))
+            .agg(_distinct_estimate("user_id", lg_k).alias("visitors")))
 
 
-def product_reach_approx(stg_logs: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def product_reach_approx(stg_logs: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per product: approximate distinct viewers and the exact number of identified views."""
     return (stg_logs.filter((F.col("event_type") == "view") & F.col("user_id").isNotNull()
                             & F.col("product_id").isNotNull())
             .groupBy("product_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("viewers"),
+            .agg(_distinct_estimate("user_id", lg_k).alias("viewers"),
                  F.count(F.lit(1)).cast("bigint").alias("views")))
