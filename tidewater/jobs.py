@@ -129,15 +129,21 @@ def log_parse_rejects(spark: SparkSession, root: str) -> DataFrame:
     return staging.log_parse_rejects(read_table(spark, root, "nav_log_lines"))
 
 
+def _keep(spark: SparkSession, job: str):
+    return layers.materializer(spark, f"{run_dir(spark, job)}/_work")
+
+
 def stg_logs(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "stg_logs")
+    keep = layers.materializer(spark, f"{out}/_work")
     lines = read_table(spark, root, "nav_log_lines")
-    staging.log_parse_rejects(lines).write.mode("overwrite").parquet(f"{out}/log_parse_rejects")
-    return staging.write_table(spark, staging.stg_logs(lines), f"{out}/stg_logs")
+    parsed = keep(staging.parse_log_lines(lines))
+    staging.log_parse_rejects(lines, parsed).write.mode("overwrite").parquet(f"{out}/log_parse_rejects")
+    return staging.write_table(spark, staging.stg_logs(lines, keep, parsed), f"{out}/stg_logs")
 
 
 def user_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return staging.user_sessions(staging.stg_logs(read_table(spark, root, "nav_log_lines")))
+    return staging.user_sessions(staging.stg_logs(read_table(spark, root, "nav_log_lines"), _keep(spark, "user_sessions")))
 
 
 def late_log_events(spark: SparkSession, root: str) -> DataFrame:
@@ -160,8 +166,8 @@ def _dim(spark: SparkSession, root: str) -> DataFrame:
                                   read_table(spark, root, "category_tree"))
 
 
-def _logs(spark: SparkSession, root: str) -> DataFrame:
-    return staging.stg_logs(read_table(spark, root, "nav_log_lines"))
+def _logs(spark: SparkSession, root: str, job: str) -> DataFrame:
+    return staging.stg_logs(read_table(spark, root, "nav_log_lines"), _keep(spark, job))
 
 
 def fct_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -173,7 +179,7 @@ def dim_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_users(spark: SparkSession, root: str) -> DataFrame:
-    users = analytics.dim_users(_logs(spark, root), _fct(spark, root))
+    users = analytics.dim_users(_logs(spark, root, "dim_users"), _fct(spark, root))
     return staging.write_table(spark, users, f"{run_dir(spark, 'dim_users')}/dim_users")
 
 
@@ -279,7 +285,10 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_report_export(spark: SparkSession, root: str) -> DataFrame:
-    return reports.catalog_report_export(spark, _catalog(spark, root), run_dir(spark, "catalog_report_export"))
+    out = run_dir(spark, "catalog_report_export")
+    built = catalog.build_tables(read_table(spark, root, "api_responses"), materialize=layers.materializer(spark, f"{out}/_work"))
+    written = catalog.written_tables(spark, built, f"{out}/tables")
+    return reports.catalog_report_export(spark, written, f"{out}/reports")
 
 
 # ---------------------------------------------------------------- catalog load, listing and health

@@ -317,6 +317,16 @@ def build_tables(responses: DataFrame, stored: dict[str, DataFrame] | None = Non
                          dims["moves"], entity_moves, stat_rows(loaded), sel.rejected, lookup)
 
 
+def written_tables(spark, tables: CatalogTables, out_dir: str) -> CatalogTables:
+    """Write the eight tables (and rejects and lookup) once and return them read back."""
+    def put(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        return spark.read.parquet(f"{out_dir}/{name}")
+
+    return CatalogTables(*[put(n, tables.table(n)) for n in TABLE_ORDER],
+                         put("rejected_documents", tables.rejected), put("species_lookup", tables.lookup))
+
+
 def name_dimensions(tables: CatalogTables) -> DataFrame:
     """The three name dimensions in one long table (dimension, name, id)."""
     return (tables.types.select(F.lit("types").alias("dimension"), "name", "id")

@@ -8,6 +8,7 @@ rerun on the same inputs leaves the same tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,15 +36,32 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def materializer(spark: SparkSession, folder: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that writes a DataFrame under ``folder`` and returns it read back (a lineage cut)."""
+    counter = iter(range(1_000_000))
+
+    def materialize(df: DataFrame) -> DataFrame:
+        path = f"{folder}/part-{next(counter)}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    return materialize
+
+
 def refresh_staging(spark: SparkSession, transactions: DataFrame, feed: DataFrame, lines: DataFrame,
                     responses: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Clean, type and deduplicate every raw source; write the six staging tables."""
+    """Clean, type and deduplicate every raw source; write the six staging tables.
+
+    Log lines are parsed once: the parsed lines feed both the events and their quarantine.
+    """
+    keep = materializer(spark, f"{out_dir}/_work")
+    parsed = keep(staging.parse_log_lines(lines))
     tables = {
         "stg_transactions": staging.stg_transactions(transactions),
         "stg_transactions_rejects": staging.stg_transactions_rejects(transactions),
         "stg_products": staging.stg_products(feed),
-        "stg_logs": staging.stg_logs(lines),
-        "log_parse_rejects": staging.log_parse_rejects(lines),
+        "stg_logs": staging.stg_logs(lines, keep, parsed),
+        "log_parse_rejects": staging.log_parse_rejects(lines, parsed),
         "stg_api": catalog_store.stg_api(responses),
     }
     return _write_all(spark, tables, out_dir)

@@ -10,6 +10,8 @@ map task before the shuffle; per-key counts come from aggregations with map-side
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,7 +128,8 @@ def merge_products(stored: DataFrame, stored_versions: DataFrame, new_feed: Data
 
 # ------------------------------------------------------------------ navigation logs
 
-_INTEGER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
+_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_NUMBER_TYPES = _INTEGER_TYPES + ("DOUBLE", "FLOAT")
 
 
 def _vtype(path: str) -> Column:
@@ -134,50 +137,63 @@ def _vtype(path: str) -> Column:
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Parse each line once as a variant and add the typed fields and the reject reason."""
-    v = lines.withColumn("_v", F.expr("try_parse_json(line)"))
-    is_object = F.col("_v").isNotNull() & F.ltrim(F.col("line")).startswith("{")
-    ts_text = F.expr("try_variant_get(_v, '$.ts', 'string')")
-    event_type = F.expr("try_variant_get(_v, '$.event_type', 'string')")
-    missing = (~_vtype("$.event_id").rlike(_INTEGER_TYPES)) | (_vtype("$.ts") != "STRING") | \
-        (_vtype("$.event_type") != "STRING")
-    reason = (F.when(~is_object, F.lit("not_json"))
-              .when(F.coalesce(missing, F.lit(True)), F.lit("missing_field"))
-              .when(iso_instant(ts_text, allow_bare_date=False).isNull(), F.lit("bad_ts"))
-              .when(strip_whitespace(event_type) == "", F.lit("bad_type")))
-    return v.withColumn("reason", reason)
-
+    """Parse each line once as a variant; add every typed field once, and the reject reason.
 
-def log_parse_rejects(lines: DataFrame) -> DataFrame:
-    """Log lines that cannot become events, repeats included, with the first reason that applies."""
-    return (parse_log_lines(lines).filter(F.col("reason").isNotNull())
-            .select("received_at", "ingest_date", "line", "reason"))
-
-
-def _number(path: str, kind: str) -> Column:
-    t = _vtype(path)
-    ok = t.rlike(_INTEGER_TYPES) if kind == "bigint" else (t.rlike(_INTEGER_TYPES) | t.startswith("DECIMAL") | (t == "DOUBLE") | (t == "FLOAT"))
-    return F.when(ok, F.expr(f"try_variant_get(_v, '{path}', '{kind}')"))
+    The JSON type of each field is read once into its own column, so the typed values and the
+    reason reuse it instead of inspecting the document again.
+    """
+    v = lines.withColumn("_v", F.expr("try_parse_json(line)"))
+    typed = v.select(
+        "*",
+        _vtype("$.event_id").alias("_t_id"), _vtype("$.ts").alias("_t_ts"), _vtype("$.event_type").alias("_t_type"),
+        _vtype("$.user_id").alias("_t_user"), _vtype("$.product_id").alias("_t_product"),
+        _vtype("$.value").alias("_t_value"), _vtype("$.props").alias("_t_props"),
+    )
+    fields = typed.select(
+        "received_at", "ingest_date", "line", "user_id", "_v", "_t_id", "_t_ts", "_t_type",
+        (F.col("_v").isNotNull() & F.ltrim(F.col("line")).startswith("{")).alias("_is_object"),
+        F.when(F.col("_t_id").isin(*_INTEGER_TYPES), F.expr("variant_get(_v, '$.event_id', 'bigint')")).alias("_event_id"),
+        F.when(F.col("_t_ts") == "STRING", F.expr("variant_get(_v, '$.ts', 'string')")).alias("_ts_text"),
+        F.when(F.col("_t_type") == "STRING", F.expr("variant_get(_v, '$.event_type', 'string')")).alias("_type_text"),
+        F.when(F.col("_t_user").isin(*_INTEGER_TYPES), F.expr("try_variant_get(_v, '$.user_id', 'bigint')")).alias("_user"),
+        F.when(F.col("_t_product").isin(*_INTEGER_TYPES), F.expr("try_variant_get(_v, '$.product_id', 'bigint')")).alias("_product"),
+        F.when(F.col("_t_value").isin(*_NUMBER_TYPES) | F.col("_t_value").startswith("DECIMAL"),
+               F.expr("try_variant_get(_v, '$.value', 'double')")).alias("_value"),
+        F.when(F.col("_t_props") != "VOID", F.expr("to_json(variant_get(_v, '$.props'))")).alias("_props"),
+    ).drop("_v")
+    stamped = fields.select("*", iso_instant(F.col("_ts_text"), allow_bare_date=False).alias("_ts"),
+                            strip_whitespace(F.col("_type_text")).alias("_type"))
+    reason = (F.when(~F.col("_is_object"), F.lit("not_json"))
+              .when(F.col("_event_id").isNull() | F.col("_ts_text").isNull() | F.col("_type_text").isNull(),
+                    F.lit("missing_field"))
+              .when(F.col("_ts").isNull(), F.lit("bad_ts"))
+              .when(F.col("_type") == "", F.lit("bad_type")))
+    return stamped.withColumn("reason", reason)
+
+
+def log_parse_rejects(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Log lines that cannot become events, repeats included, with the first reason that applies.
+
+    ``parsed`` may be given as an already materialised :func:`parse_log_lines` result.
+    """
+    parsed = parse_log_lines(lines) if parsed is None else parsed
+    return parsed.filter(F.col("reason").isNotNull()).select("received_at", "ingest_date", "line", "reason")
 
 
-def log_events(lines: DataFrame) -> DataFrame:
+def log_events(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Accepted log lines as typed events, before removal of re-sent copies."""
-    parsed = parse_log_lines(lines).filter(F.col("reason").isNull())
+    parsed = (parse_log_lines(lines) if parsed is None else parsed).filter(F.col("reason").isNull())
     return parsed.select(
-        F.expr("variant_get(_v, '$.event_id', 'bigint')").alias("event_id"),
-        iso_instant(F.expr("variant_get(_v, '$.ts', 'string')"), allow_bare_date=False).alias("ts"),
-        _number("$.user_id", "bigint").alias("user_id"),
-        F.lower(strip_whitespace(F.expr("variant_get(_v, '$.event_type', 'string')"))).alias("event_type"),
-        _number("$.product_id", "bigint").alias("product_id"),
-        _number("$.value", "double").alias("value"),
-        F.when(_vtype("$.props") != "VOID", F.expr("to_json(variant_get(_v, '$.props'))")).alias("props"),
+        F.col("_event_id").alias("event_id"), F.col("_ts").alias("ts"), F.col("_user").alias("user_id"),
+        F.lower(F.col("_type")).alias("event_type"), F.col("_product").alias("product_id"),
+        F.col("_value").alias("value"), F.col("_props").alias("props"),
         "received_at", "ingest_date", F.col("line").alias("_line"),
     )
 
 
-def unique_events(lines: DataFrame) -> DataFrame:
+def unique_events(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """One event per event id: the copy received first (ties: smaller line)."""
-    return first_per_key(log_events(lines), ["event_id"], [F.col("received_at"), F.col("_line")]).drop("_line")
+    return first_per_key(log_events(lines, parsed), ["event_id"], [F.col("received_at"), F.col("_line")]).drop("_line")
 
 
 def add_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -191,9 +207,15 @@ def add_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> D
     return out.withColumn("session_id", sid).select(*STG_LOG_COLUMNS)
 
 
-def stg_logs(lines: DataFrame) -> DataFrame:
-    """Staged navigation events: parsed, one per event id, with 30-minute-gap sessions."""
-    return add_sessions(unique_events(lines))
+def stg_logs(lines: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None,
+             parsed: DataFrame | None = None) -> DataFrame:
+    """Staged navigation events: parsed, one per event id, with 30-minute-gap sessions.
+
+    Sessionisation reads the events twice (per event and per time bucket); ``materialize`` (a write
+    and read-back) keeps the JSON parsing and deduplication from running twice.
+    """
+    events = unique_events(lines, parsed)
+    return add_sessions(events if materialize is None else materialize(events))
 
 
 def user_sessions(staged_logs: DataFrame) -> DataFrame:
