@@ -67,3 +67,14 @@ def test_reports_laws(loaded):
     assert counts["entities"] == len(expected["entities"])
     assert counts["entity_moves"] == len(expected["entity_moves"])
     assert counts["moves"] == len(expected["moves"])
+
+
+def test_moves_per_version_group(loaded):
+    tables, expected = loaded
+    got = {r["version_group"]: (r["total_moves"], r["total_entities"]) for r in reports.moves_per_version_group(tables).collect()}
+    want = {}
+    for eid, move, _method, _level, vg in expected["entity_moves"]:
+        moves, ents = want.setdefault(vg, (set(), set()))
+        moves.add(move)
+        ents.add(eid)
+    assert got == {vg: (len(m), len(e)) for vg, (m, e) in want.items()}

@@ -421,3 +421,13 @@ def rest_document_fetch(spark: SparkSession, root: str) -> DataFrame:
     listed = catalog_store.rest_page_listing(responses, check=False).select("url").distinct()
     missing = listed.join(responses.select("url").distinct(), "url", "left_anti")
     return rest.fetch_documents(missing, "url")
+
+
+# ---------------------------------------------------------------- further reports
+
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return staging.product_price_history(read_table(spark, root, "product_feed"))
+
+
+def moves_per_version_group(spark: SparkSession, root: str) -> DataFrame:
+    return reports.moves_per_version_group(_catalog(spark, root))

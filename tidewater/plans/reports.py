@@ -100,3 +100,11 @@ def catalog_report_export(spark: SparkSession, t: CatalogTables, out_dir: str) -
         counts.append(spark.read.option("header", "true").csv(path)
                       .agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("file_name"), "rows"))
     return reduce(DataFrame.unionByName, counts)
+
+
+def moves_per_version_group(t: CatalogTables) -> DataFrame:
+    """Distinct learnable moves and entities per version group, most moves first."""
+    return (t.entity_moves.groupBy("version_group")
+            .agg(F.count_distinct("move_name").cast("bigint").alias("total_moves"),
+                 F.count_distinct("entity_id").cast("bigint").alias("total_entities"))
+            .orderBy(F.col("total_moves").desc(), F.col("version_group").asc_nulls_last()))

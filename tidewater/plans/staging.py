@@ -287,3 +287,26 @@ def write_table(spark: SparkSession, df: DataFrame, path: str, schema: T.StructT
     df.write.mode("overwrite").parquet(path)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
+
+
+def product_price_history(feed: DataFrame) -> DataFrame:
+    """Every change of a SKU's list price between consecutive drops.
+
+    Drops are first reduced to one price per (sku, drop day) - rows of one sku and day are identical
+    copies - so the per-SKU window sees at most one row per day, however many copies were dropped.
+    One row per drop whose parsed price differs from the previous drop's (both non-NULL):
+    sku, ingest_date, previous_price, list_price and change_pct (percent of the previous price).
+    """
+    from pyspark.sql import Window
+
+    prices = (normalise_products(feed).groupBy("sku", "ingest_date")
+              .agg(F.first("list_price", ignorenulls=True).alias("list_price")))
+    w = Window.partitionBy("sku").orderBy("ingest_date")
+    with_prev = prices.withColumn("previous_price", F.lag("list_price").over(w))
+    changed = with_prev.filter(F.col("previous_price").isNotNull() & F.col("list_price").isNotNull()
+                               & (F.col("list_price") != F.col("previous_price")))
+    return changed.select(
+        "sku", "ingest_date", "previous_price", "list_price",
+        F.when(F.col("previous_price") != 0,
+               (F.col("list_price") - F.col("previous_price")).cast("double") * 100.0
+               / F.col("previous_price").cast("double")).alias("change_pct"))
