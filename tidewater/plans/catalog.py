@@ -126,15 +126,19 @@ def entity_responses(responses: DataFrame) -> DataFrame:
     return responses.filter((F.col("endpoint") == "entity") & (F.col("status") == 200) & F.col("body").isNotNull())
 
 
-def parse_entity_documents(responses: DataFrame) -> DataFrame:
-    """Candidate documents with the parsed variant, the entity id, the order key and the reject reason."""
+def parse_entity_documents(responses: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:
+    """Candidate documents with the parsed variant, the entity id, the order key and the reject reason.
+
+    Documents whose id is in ``stored_ids`` are dropped before the validation rules are evaluated.
+    """
     parsed = (entity_responses(responses)
-              .select("url", "fetched_at", "ingest_date", F.expr("try_parse_json(body)").alias("_v")))
-    return parsed.select(
-        "url", "fetched_at", "ingest_date", "_v",
-        F.expr("try_variant_get(_v, '$.id', 'bigint')").alias("entity_id"),
-        F.struct("fetched_at", "url").alias("_key"),
-        reject_reason().alias("reason"))
+              .select("url", "fetched_at", "ingest_date", F.expr("try_parse_json(body)").alias("_v"))
+              .select("url", "fetched_at", "ingest_date", "_v",
+                      F.expr("try_variant_get(_v, '$.id', 'bigint')").alias("entity_id"),
+                      F.struct("fetched_at", "url").alias("_key")))
+    if stored_ids is not None:
+        parsed = parsed.join(stored_ids.select(F.col("id").alias("entity_id")), "entity_id", "left_anti")
+    return parsed.withColumn("reason", reject_reason())
 
 
 @dataclass
@@ -151,9 +155,7 @@ def select_documents(responses: DataFrame, stored_ids: DataFrame | None = None)
     Documents whose id is already stored are skipped before validation. A document of an id that an
     earlier valid document loads is skipped, never rejected.
     """
-    cands = parse_entity_documents(responses)
-    if stored_ids is not None:
-        cands = cands.join(stored_ids.select(F.col("id").alias("entity_id")), "entity_id", "left_anti")
+    cands = parse_entity_documents(responses, stored_ids)
     valid = cands.filter(F.col("reason").isNull() & F.col("entity_id").isNotNull())
     loaded = valid.groupBy("entity_id").agg(
         F.min("_key").alias("_first"),
@@ -173,20 +175,27 @@ def species_documents(responses: DataFrame) -> DataFrame:
     return ok.groupBy(F.col("url").alias("species_url")).agg(F.min_by("body", "fetched_at").alias("body"))
 
 
+def species_generations(responses: DataFrame) -> DataFrame:
+    """Generation name of every fetched species url (earliest successful response); NULL when its
+    body does not parse or has no generation name. One row per species url."""
+    docs = species_documents(responses).select("species_url", F.expr("try_parse_json(body)").alias("_s"))
+    return docs.select("species_url", F.expr(string_at("_s", "$.generation.name")).alias("generation"))
+
+
 def species_generation_lookup(loaded: DataFrame, responses: DataFrame) -> DataFrame:
     """Generation of each species the loaded documents reference, fetched once per url."""
     urls = loaded.select(F.expr(string_at("_v", "$.species.url")).alias("species_url")) \
         .filter(F.col("species_url").isNotNull()).distinct()
-    docs = species_documents(responses).select(
-        "species_url", F.expr("try_parse_json(body)").alias("_s"))
-    joined = urls.join(docs, "species_url", "left")
-    generation = F.expr(string_at("_s", "$.generation.name"))
-    return joined.select("species_url", F.col("_s").isNotNull().alias("fetched"),
-                         F.coalesce(generation, F.lit(UNKNOWN_GENERATION)).alias("generation"))
+    joined = urls.join(species_generations(responses).withColumn("_fetched", F.lit(True)), "species_url", "left")
+    return joined.select("species_url", F.coalesce("_fetched", F.lit(False)).alias("fetched"),
+                         F.coalesce("generation", F.lit(UNKNOWN_GENERATION)).alias("generation"))
 
 
-def entity_rows(loaded: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Root rows: scalar fields of each loading document and its species' generation."""
+def entity_rows(loaded: DataFrame, generations: DataFrame) -> DataFrame:
+    """Root rows: scalar fields of each loading document and its species' generation.
+
+    ``generations`` covers every fetched species url, so the documents are read once here.
+    """
     base = loaded.select(
         F.col("entity_id").alias("id"),
         F.expr(string_at("_v", "$.name")).alias("name"),
@@ -194,7 +203,7 @@ def entity_rows(loaded: DataFrame, lookup: DataFrame) -> DataFrame:
         F.expr(int_at("_v", "$.height")).alias("height"),
         F.expr(int_at("_v", "$.weight")).alias("weight"),
         F.expr(string_at("_v", "$.species.url")).alias("species_url"))
-    return base.join(lookup.select("species_url", "generation"), "species_url", "left").select(
+    return base.join(generations.select("species_url", "generation"), "species_url", "left").select(
         "id", "name", "base_experience", "height", "weight",
         F.coalesce("generation", F.lit(UNKNOWN_GENERATION)).alias("generation"))
 
@@ -293,7 +302,7 @@ def build_tables(responses: DataFrame, stored: dict[str, DataFrame] | None = Non
     sel = select_documents(responses, stored.get("entities"))
     loaded = sel.loaded if materialize is None else materialize(sel.loaded)
     lookup = species_generation_lookup(loaded, responses)
-    entities = entity_rows(loaded, lookup)
+    entities = entity_rows(loaded, species_generations(responses))
 
     t_links, a_links = type_links(loaded), ability_links(loaded)
     dims = {}
