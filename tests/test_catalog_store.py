@@ -40,8 +40,10 @@ def test_load_matches_single_pass_and_rerun_adds_nothing(spark, responses, clean
     assert snap["entities"] == as_multiset(tuple(r) for r in direct.entities.select(*FIXED["entities"]).collect())
     again = clean.load(responses, "all")
     assert again.already_committed
+    rejects = clean.rejects().count()
     clean.load(responses, "rerun")
     assert snapshot(clean) == snap
+    assert clean.rejects().count() == rejects
     ids_before = {r["name"]: r["id"] for r in clean.table("moves").collect()}
     assert len(ids_before) == clean.table("moves").count()
 

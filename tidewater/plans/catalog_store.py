@@ -120,7 +120,9 @@ class CatalogStore:
         for name in TABLE_ORDER:
             new_rows[name].select(*TABLE_SCHEMAS[name].fieldNames()).write.mode("overwrite") \
                 .parquet(f"{self.path}/{name}/batch={batch}/attempt={attempt}")
-        built.rejected.write.mode("overwrite").parquet(f"{self.path}/rejected_documents/batch={batch}/attempt={attempt}")
+        known_rejects = self.rejects().select("url", "fetched_at", "reason")
+        new_rejects = built.rejected.join(known_rejects, ["url", "fetched_at", "reason"], "left_anti")
+        new_rejects.write.mode("overwrite").parquet(f"{self.path}/rejected_documents/batch={batch}/attempt={attempt}")
         base = f"{self.path}/{{}}/batch={batch}/attempt={attempt}"
         loaded = self.spark.read.schema(TABLE_SCHEMAS["entities"]).parquet(base.format("entities")).count()
         rejected = self.spark.read.schema(REJECTS_SCHEMA).parquet(base.format("rejected_documents")).count()

@@ -22,6 +22,8 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 USER_AGENT = "tidewater-catalog-loader/0.1"
 RETRY_WAITS = (2.0, 4.0)
@@ -90,3 +92,90 @@ def fetch_documents(df: DataFrame, url_col: str = "url", partitions: int = 4, de
     schema = df.schema.simpleString()[len("struct<"):-1]
     out_schema = f"{schema},status int,body string,error string,attempts int,fetched_at timestamp"
     return df.repartition(partitions, url_col).mapInPandas(run, out_schema)
+
+
+# ---------------------------------------------------------------- paginated listing as a data source
+
+
+LISTING_SCHEMA = StructType([
+    StructField("page_offset", LongType()), StructField("position", IntegerType()),
+    StructField("name", StringType()), StructField("url", StringType()),
+    StructField("count_advertised", LongType()),
+])
+
+
+class PageRange(InputPartition):
+    """Listing pages ``[first, last)`` by offset, fetched by one task."""
+
+    def __init__(self, first: int, last: int):
+        self.first = first
+        self.last = last
+
+
+def _page_url(base: str, limit: int, offset: int) -> str:
+    sep = "&" if "?" in base else "?"
+    return f"{base}{sep}limit={limit}&offset={offset}"
+
+
+class RestListingReader(DataSourceReader):
+    def __init__(self, options: dict[str, str], transport: Transport, sleep: Callable[[float], None]):
+        self.url = options["url"]
+        self.limit = int(options.get("page_size", "100"))
+        self.pages_per_task = int(options.get("pages_per_task", "10"))
+        self.timeout = float(options.get("timeout", "15"))
+        self.transport = transport
+        self.sleep = sleep
+
+    def _page(self, offset: int) -> dict:
+        status, body, error, _ = fetch_one(_page_url(self.url, self.limit, offset), self.transport, self.sleep,
+                                           self.timeout)
+        if error is not None or body is None:
+            raise RuntimeError(f"listing page at offset {offset} failed: {error}")
+        return json.loads(body)
+
+    def partitions(self):
+        count = int(self._page(0).get("count") or 0)
+        offsets = list(range(0, max(count, 1), self.limit))
+        step = self.pages_per_task * self.limit
+        return [PageRange(o, min(o + step, offsets[-1] + self.limit)) for o in range(0, offsets[-1] + 1, step)]
+
+    def read(self, partition: PageRange):
+        offset = partition.first
+        while offset < partition.last:
+            page = self._page(offset)
+            results = page.get("results") or []
+            if not results:
+                return
+            for i, item in enumerate(results, start=1):
+                yield offset, i, item.get("name"), item.get("url"), page.get("count")
+            if not page.get("next"):
+                return
+            offset += self.limit
+
+
+class RestListing(DataSource):
+    """``spark.read.format("rest_listing").option("url", ...).load()``: one row per listed entity.
+
+    The advertised ``count`` is read from the first page, then offset ranges become input partitions
+    fetched in parallel; a page that fails all its attempts fails the read. Subclasses may set
+    ``transport`` and ``sleep`` (for example to replay recorded responses).
+    """
+
+    transport: Transport = staticmethod(http_transport)
+    sleep: Callable[[float], None] = staticmethod(time.sleep)
+
+    @classmethod
+    def name(cls) -> str:
+        return "rest_listing"
+
+    def schema(self):
+        return LISTING_SCHEMA
+
+    def reader(self, schema):
+        return RestListingReader(self.options, type(self).transport, type(self).sleep)
+
+
+def read_pages(spark, url: str, page_size: int = 100, source: type[RestListing] = RestListing):
+    """List a REST collection by limit/offset as a DataFrame (page_offset, position, name, url, count)."""
+    spark.dataSource.register(source)
+    return spark.read.format(source.name()).option("url", url).option("page_size", str(page_size)).load()
