@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.replicate import replicate
+
 
 def multiset_difference(left: DataFrame, right: DataFrame, columns: Sequence[str],
                         left_label: str, right_label: str, side: str = "side") -> DataFrame:
@@ -19,11 +21,10 @@ def multiset_difference(left: DataFrame, right: DataFrame, columns: Sequence[str
     tagged = (left.select(*cols, F.lit(1).alias("_w"))
               .unionByName(right.select(*cols, F.lit(-1).alias("_w"))))
     net = tagged.groupBy(*cols).agg(F.sum("_w").alias("_net")).filter(F.col("_net") != 0)
-    return net.select(
+    labelled = net.select(
         F.when(F.col("_net") > 0, F.lit(left_label)).otherwise(F.lit(right_label)).alias(side),
-        *cols,
-        F.explode(F.sequence(F.lit(1), F.abs(F.col("_net")).cast("int"))).alias("_copy"),
-    ).drop("_copy")
+        *cols, F.abs(F.col("_net")).alias("_times"))
+    return replicate(labelled, "_times")
 
 
 def side_counts(left: DataFrame, right: DataFrame) -> tuple[int, int]:
