@@ -13,11 +13,12 @@ def test_replicate_counts_exactly(spark):
 
 
 def test_extend_dimension_keeps_ids_and_adds_unique_ones(spark):
-    first = assign_ids(spark.createDataFrame([("x",), ("y",), ("x",)], "name string"), "name", 0)
+    first = assign_ids(spark.createDataFrame([("x",), ("y",), ("x",)], "name string"), "name")
     ids = {r["name"]: r["id"] for r in first.collect()}
     assert len(ids) == 2 and len(set(ids.values())) == 2
     extended = extend_dimension(first, spark.createDataFrame([("y",), ("z",), (None,)], "name string"))
     rows = {r["name"]: r["id"] for r in extended.collect()}
     assert rows["x"] == ids["x"] and rows["y"] == ids["y"]
-    assert len(set(rows.values())) == len(rows)
-    assert min(v for k, v in rows.items() if k not in ids) > max(ids.values())
+    assert set(rows) == {"x", "y", "z"} and len(set(rows.values())) == 3
+    again = {r["name"]: r["id"] for r in assign_ids(spark.createDataFrame([("z",)], "name string"), "name").collect()}
+    assert again["z"] == rows["z"]

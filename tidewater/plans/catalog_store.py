@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from tidewater.plans.catalog import REJECTS_SCHEMA, TABLE_ORDER, TABLE_SCHEMAS, build_tables, select_documents
+from tidewater.operators.surrogate import id_collisions
 from tidewater.plans.reports import table_row_counts
 
 log = logging.getLogger(__name__)
@@ -126,6 +127,11 @@ class CatalogStore:
         base = f"{self.path}/{{}}/batch={batch}/attempt={attempt}"
         loaded = self.spark.read.schema(TABLE_SCHEMAS["entities"]).parquet(base.format("entities")).count()
         rejected = self.spark.read.schema(REJECTS_SCHEMA).parquet(base.format("rejected_documents")).count()
+        for dim in ("types", "abilities", "moves"):
+            merged = stored[dim].unionByName(
+                self.spark.read.schema(TABLE_SCHEMAS[dim]).parquet(base.format(dim)))
+            if id_collisions(merged).limit(1).count():
+                raise RuntimeError(f"two names of dimension {dim} share an id; batch {batch} not committed")
         if fail_before_commit:
             raise RuntimeError(f"load of batch {batch} stopped before commit")
         self._commit(batch, attempt, loaded, rejected)
