@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.catalog_reference import load
+from tests.catalog_bruteforce import load
 from tests.helpers import assert_same_rows
 from tidewater.plans import catalog, reports
 from tidewater.sources.tables import read_table
@@ -16,12 +16,12 @@ def loaded(request, spark, data_root):
     return catalog.build_tables(responses), load(rows)
 
 
-def test_entities_match_reference(loaded):
+def test_entities_match_brute_force(loaded):
     tables, expected = loaded
     assert_same_rows(tables.entities, expected["entities"])
 
 
-def test_bridges_and_stats_match_reference(loaded):
+def test_bridges_and_stats_match_brute_force(loaded):
     tables, expected = loaded
     assert_same_rows(tables.entity_types.select("entity_id", "type_name", "slot"), expected["entity_types"])
     assert_same_rows(tables.entity_abilities.select("entity_id", "ability_name", "is_hidden", "slot"),
@@ -31,7 +31,7 @@ def test_bridges_and_stats_match_reference(loaded):
                                                 "version_group"), expected["entity_moves"])
 
 
-def test_rejects_and_lookup_match_reference(loaded):
+def test_rejects_and_lookup_match_brute_force(loaded):
     tables, expected = loaded
     assert_same_rows(tables.rejected, expected["rejected"])
     assert_same_rows(tables.lookup, list(expected["lookup"].values()))
