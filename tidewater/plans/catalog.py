@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from tidewater.functions.jsonpaths import (absent, any_of, array_at, int_at, json_null, length_over,
                                            string_at, vget)
+from tidewater.operators.once import with_computed
 from tidewater.operators.surrogate import extend_dimension
 
 UNKNOWN_GENERATION = "unknown"
@@ -131,14 +132,13 @@ def parse_entity_documents(responses: DataFrame, stored_ids: DataFrame | None =
 
     Documents whose id is in ``stored_ids`` are dropped before the validation rules are evaluated.
     """
-    parsed = (entity_responses(responses)
-              .select("url", "fetched_at", "ingest_date", F.expr("try_parse_json(body)").alias("_v"))
-              .select("url", "fetched_at", "ingest_date", "_v",
-                      F.expr("try_variant_get(_v, '$.id', 'bigint')").alias("entity_id"),
-                      F.struct("fetched_at", "url").alias("_key")))
+    docs = entity_responses(responses).select("url", "fetched_at", "ingest_date", "body")
+    parsed = with_computed(docs, _v=F.expr("try_parse_json(body)")).drop("body")
+    parsed = with_computed(parsed, entity_id=F.expr("try_variant_get(_v, '$.id', 'bigint')"),
+                           _key=F.struct("fetched_at", "url"))
     if stored_ids is not None:
         parsed = parsed.join(stored_ids.select(F.col("id").alias("entity_id")), "entity_id", "left_anti")
-    return parsed.withColumn("reason", reject_reason())
+    return with_computed(parsed, reason=reject_reason())
 
 
 @dataclass

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from tidewater.plans.catalog import REJECTS_SCHEMA, TABLE_ORDER, TABLE_SCHEMAS, build_tables, select_documents
+from tidewater.operators.once import with_computed
 from tidewater.operators.surrogate import id_collisions
 from tidewater.plans.reports import table_row_counts
 
@@ -166,8 +167,8 @@ def skip_loaded_entities(batch: DataFrame, stored_ids: DataFrame) -> DataFrame:
 
 def listing_pages(responses: DataFrame) -> DataFrame:
     """Latest successful listing page per url, parsed: (page_url, page_offset, count, results)."""
-    ok = (responses.filter((F.col("endpoint") == "page") & (F.col("status") == 200) & F.col("body").isNotNull())
-          .select("url", "fetched_at", F.expr("try_parse_json(body)").alias("_p"))
+    ok = (with_computed(responses.filter((F.col("endpoint") == "page") & (F.col("status") == 200) & F.col("body").isNotNull())
+                        .select("url", "fetched_at", "body"), _p=F.expr("try_parse_json(body)"))
           .filter(F.expr("schema_of_variant(variant_get(_p, '$.results')) LIKE 'ARRAY%'")))
     latest = ok.groupBy("url").agg(F.max_by("_p", "fetched_at").alias("_p"))
     return latest.select(
@@ -359,8 +360,8 @@ def stg_api(responses: DataFrame) -> DataFrame:
     from tidewater.functions.jsonpaths import int_at, string_at
 
     ok = responses.filter((F.col("endpoint") == "entity") & (F.col("status") == 200) & F.col("body").isNotNull())
-    parsed = ok.select("url", "fetched_at", "ingest_date", F.expr("try_parse_json(body)").alias("_v")) \
-        .filter(F.expr("schema_of_variant(_v) LIKE 'OBJECT%'"))
+    parsed = with_computed(ok.select("url", "fetched_at", "ingest_date", "body"), _v=F.expr("try_parse_json(body)")) \
+        .drop("body").filter(F.expr("schema_of_variant(_v) LIKE 'OBJECT%'"))
     return parsed.select(
         "url", "fetched_at", "ingest_date",
         F.expr(int_at("_v", "$.id", "bigint")).alias("entity_id"),

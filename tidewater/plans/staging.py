@@ -20,6 +20,7 @@ from tidewater.functions.text import capitalize_first, strip_whitespace
 from tidewater.functions.tiers import repair_category
 from tidewater.functions.timeparse import iso_instant, utc_date
 from tidewater.operators.dedup import first_per_key, latest_per_key
+from tidewater.operators.once import with_computed
 from tidewater.operators.sessions import sessionize
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -139,27 +140,22 @@ def _vtype(path: str) -> Column:
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Parse each line once as a variant; add every typed field once, and the reject reason.
 
-    The JSON type of each field is read once into its own column, so the typed values and the
-    reason reuse it instead of inspecting the document again.
+    The parse and the typed fields are computed through one-row generators, so the reject filters
+    applied later are not pushed down into (and do not repeat) the parse.
     """
-    v = lines.withColumn("_v", F.expr("try_parse_json(line)"))
-    typed = v.select(
-        "*",
-        _vtype("$.event_id").alias("_t_id"), _vtype("$.ts").alias("_t_ts"), _vtype("$.event_type").alias("_t_type"),
-        _vtype("$.user_id").alias("_t_user"), _vtype("$.product_id").alias("_t_product"),
-        _vtype("$.value").alias("_t_value"), _vtype("$.props").alias("_t_props"),
-    )
-    fields = typed.select(
-        "received_at", "ingest_date", "line", "user_id", "_v", "_t_id", "_t_ts", "_t_type",
-        (F.col("_v").isNotNull() & F.ltrim(F.col("line")).startswith("{")).alias("_is_object"),
-        F.when(F.col("_t_id").isin(*_INTEGER_TYPES), F.expr("variant_get(_v, '$.event_id', 'bigint')")).alias("_event_id"),
-        F.when(F.col("_t_ts") == "STRING", F.expr("variant_get(_v, '$.ts', 'string')")).alias("_ts_text"),
-        F.when(F.col("_t_type") == "STRING", F.expr("variant_get(_v, '$.event_type', 'string')")).alias("_type_text"),
-        F.when(F.col("_t_user").isin(*_INTEGER_TYPES), F.expr("try_variant_get(_v, '$.user_id', 'bigint')")).alias("_user"),
-        F.when(F.col("_t_product").isin(*_INTEGER_TYPES), F.expr("try_variant_get(_v, '$.product_id', 'bigint')")).alias("_product"),
-        F.when(F.col("_t_value").isin(*_NUMBER_TYPES) | F.col("_t_value").startswith("DECIMAL"),
-               F.expr("try_variant_get(_v, '$.value', 'double')")).alias("_value"),
-        F.when(F.col("_t_props") != "VOID", F.expr("to_json(variant_get(_v, '$.props'))")).alias("_props"),
+    v = with_computed(lines, _v=F.expr("try_parse_json(line)"))
+    fields = with_computed(
+        v.select("received_at", "ingest_date", "line", "_v"),
+        _is_object=F.col("_v").isNotNull() & F.ltrim(F.col("line")).startswith("{"),
+        _event_id=F.when(_vtype("$.event_id").isin(*_INTEGER_TYPES), F.expr("variant_get(_v, '$.event_id', 'bigint')")),
+        _ts_text=F.when(_vtype("$.ts") == "STRING", F.expr("variant_get(_v, '$.ts', 'string')")),
+        _type_text=F.when(_vtype("$.event_type") == "STRING", F.expr("variant_get(_v, '$.event_type', 'string')")),
+        _user=F.when(_vtype("$.user_id").isin(*_INTEGER_TYPES), F.expr("try_variant_get(_v, '$.user_id', 'bigint')")),
+        _product=F.when(_vtype("$.product_id").isin(*_INTEGER_TYPES),
+                        F.expr("try_variant_get(_v, '$.product_id', 'bigint')")),
+        _value=F.when(_vtype("$.value").isin(*_NUMBER_TYPES) | _vtype("$.value").startswith("DECIMAL"),
+                      F.expr("try_variant_get(_v, '$.value', 'double')")),
+        _props=F.when(_vtype("$.props") != "VOID", F.expr("to_json(variant_get(_v, '$.props'))")),
     ).drop("_v")
     stamped = fields.select("*", iso_instant(F.col("_ts_text"), allow_bare_date=False).alias("_ts"),
                             strip_whitespace(F.col("_type_text")).alias("_type"))
