@@ -128,11 +128,13 @@ class CatalogStore:
         base = f"{self.path}/{{}}/batch={batch}/attempt={attempt}"
         loaded = self.spark.read.schema(TABLE_SCHEMAS["entities"]).parquet(base.format("entities")).count()
         rejected = self.spark.read.schema(REJECTS_SCHEMA).parquet(base.format("rejected_documents")).count()
-        for dim in ("types", "abilities", "moves"):
-            merged = stored[dim].unionByName(
-                self.spark.read.schema(TABLE_SCHEMAS[dim]).parquet(base.format(dim)))
-            if id_collisions(merged).limit(1).count():
-                raise RuntimeError(f"two names of dimension {dim} share an id; batch {batch} not committed")
+        merged = reduce(DataFrame.unionByName, [
+            stored[dim].unionByName(self.spark.read.schema(TABLE_SCHEMAS[dim]).parquet(base.format(dim)))
+            .select(F.lit(dim).alias("dimension"), F.concat_ws(":", F.lit(dim), F.col("id").cast("string")).alias("id"), "name")
+            for dim in ("types", "abilities", "moves")])
+        clash = id_collisions(merged).limit(1).collect()
+        if clash:
+            raise RuntimeError(f"two names share the id {clash[0]['id']}; batch {batch} not committed")
         if fail_before_commit:
             raise RuntimeError(f"load of batch {batch} stopped before commit")
         self._commit(batch, attempt, loaded, rejected)
