@@ -18,9 +18,10 @@ from pyspark.sql import types as T
 
 from tidewater.functions.money import line_value
 from tidewater.functions.text import strip_spaces, strip_whitespace
-from tidewater.functions.tiers import corrected_tier, original_tier, repair_category
+from tidewater.functions.tiers import CATEGORY_FIXES, corrected_tier, original_tier
 from tidewater.functions.timeparse import iso_utc_day
 from tidewater.operators.audit import audit_rows, count_findings
+from tidewater.operators.cleaning import remap_values, trim_columns
 from tidewater.operators.compare import multiset_difference, side_counts
 from tidewater.sources.csv import read_csv, write_csv
 from tidewater.sources.tables import PRODUCT_CATALOG
@@ -119,14 +120,13 @@ def category_tier(products: DataFrame) -> DataFrame:
 
 def trim_product_fields(products: DataFrame) -> DataFrame:
     """Products with names and categories stripped of leading/trailing spaces (U+0020)."""
-    return products.select("product_id", "sku", strip_spaces("product_name").alias("product_name"),
-                           strip_spaces("category").alias("category"), "list_price")
+    return trim_columns(products.select(*PRODUCT_CATALOG.fieldNames()), ["product_name", "category"])
 
 
 def repair_categories(products: DataFrame) -> DataFrame:
     """Products with categories trimmed and known misspellings replaced (exact, case-sensitive)."""
-    return products.select("product_id", "sku", "product_name",
-                           repair_category(strip_spaces("category")).alias("category"), "list_price")
+    trimmed = trim_columns(products.select(*PRODUCT_CATALOG.fieldNames()), ["category"])
+    return remap_values(trimmed, "category", CATEGORY_FIXES)
 
 
 def write_product_table(spark: SparkSession, products: DataFrame, path: str) -> DataFrame:
