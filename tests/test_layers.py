@@ -87,3 +87,14 @@ def test_listing_fails_when_a_page_never_succeeded(spark, data_root):
           dt.datetime(2025, 6, 1), dt.date(2025, 6, 1))], SCHEMAS["api_responses"])
     with pytest.raises(RuntimeError):
         catalog_store.rest_page_listing(responses.unionByName(broken))
+
+
+def test_replaying_an_ingest_day_changes_nothing(spark, data_root):
+    tx = read_table(spark, f"{data_root}/odd", "shop_transactions")
+    day = tx.select("ingest_date").first()[0]
+    replayed = tx.unionByName(tx.filter(F.col("ingest_date") == F.lit(day)))
+    assert rows(staging.stg_transactions(replayed)) == rows(staging.stg_transactions(tx))
+    feed = read_table(spark, f"{data_root}/odd", "product_feed")
+    fday = feed.select("ingest_date").first()[0]
+    again = feed.unionByName(feed.filter(F.col("ingest_date") == F.lit(fday)))
+    assert rows(staging.stg_products(again)) == rows(staging.stg_products(feed))
