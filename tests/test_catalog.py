@@ -78,3 +78,22 @@ def test_moves_per_version_group(loaded):
         moves.add(move)
         ents.add(eid)
     assert got == {vg: (len(m), len(e)) for vg, (m, e) in want.items()}
+
+
+def test_report_export_keeps_row_order(spark, data_root, tmp_path):
+    import csv
+    import glob
+
+    tables = catalog.build_tables(read_table(spark, f"{data_root}/sf0.01", "api_responses"))
+    out = reports.catalog_report_export(spark, tables, str(tmp_path))
+    assert out.count() == 9
+    ids = []
+    for part in sorted(glob.glob(f"{tmp_path}/01_entity_overview.csv/part-*.csv")):
+        with open(part, newline="", encoding="utf-8") as fh:
+            ids += [int(r["id"]) for r in csv.DictReader(fh)]
+    assert ids == sorted(ids) and len(ids) == tables.entities.count()
+    hp = []
+    for part in sorted(glob.glob(f"{tmp_path}/05_top10_hp.csv/part-*.csv")):
+        with open(part, newline="", encoding="utf-8") as fh:
+            hp += [(-int(r["hp"]), int(r["id"])) for r in csv.DictReader(fh)]
+    assert hp == sorted(hp)

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from tidewater.plans import analytics, catalog, catalog_store, layers, reports, sales, staging
 from tidewater.session import run_dir
-from tidewater.sources import raw_zone, rest
+from tidewater.sources import raw_zone, rest, writes
 from tidewater.sources.tables import SCHEMAS, read_table, table_path
 from tidewater.streaming import collect, sessions
 
@@ -361,8 +361,8 @@ INGEST_DAY = dt.date(2025, 7, 1)
 
 def raw_zone_landing(spark: SparkSession, root: str) -> DataFrame:
     zone = f"{run_dir(spark, 'raw_zone_landing')}/raw"
-    for source, table in raw_zone.RAW_SOURCES.items():
-        raw_zone.land(read_table(spark, root, table), zone, source)
+    writes.run_concurrently({source: (lambda s=source, t=table: raw_zone.land(read_table(spark, root, t), zone, s))
+                             for source, table in raw_zone.RAW_SOURCES.items()})
     return raw_zone.landed_counts(spark, zone, {s: SCHEMAS[t] for s, t in raw_zone.RAW_SOURCES.items()})
 
 

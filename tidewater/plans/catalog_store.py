@@ -23,6 +23,7 @@ from tidewater.plans.catalog import REJECTS_SCHEMA, TABLE_ORDER, TABLE_SCHEMAS,
 from tidewater.operators.once import with_computed
 from tidewater.operators.surrogate import id_collisions
 from tidewater.plans.reports import table_row_counts
+from tidewater.sources.writes import run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -83,11 +84,13 @@ class CatalogStore:
         if self.exists():
             return
         attempt = uuid.uuid4().hex
-        for name in TABLE_ORDER:
-            self.spark.createDataFrame([], TABLE_SCHEMAS[name]).write.mode("overwrite") \
+        schemas = dict(TABLE_SCHEMAS, rejected_documents=REJECTS_SCHEMA)
+
+        def create(name: str):
+            return lambda: self.spark.createDataFrame([], schemas[name]).write.mode("overwrite") \
                 .parquet(f"{self.path}/{name}/batch=setup/attempt={attempt}")
-        self.spark.createDataFrame([], REJECTS_SCHEMA).write.mode("overwrite") \
-            .parquet(f"{self.path}/rejected_documents/batch=setup/attempt={attempt}")
+
+        run_concurrently({name: create(name) for name in schemas})
         self._commit("setup", attempt, 0, 0)
 
     def _commit(self, batch: str, attempt: str, loaded: int, rejected: int) -> None:
@@ -119,12 +122,15 @@ class CatalogStore:
         }
         for dim in ("types", "abilities", "moves"):
             new_rows[dim] = built.table(dim).join(stored[dim].select("name"), "name", "left_anti")
-        for name in TABLE_ORDER:
-            new_rows[name].select(*TABLE_SCHEMAS[name].fieldNames()).write.mode("overwrite") \
-                .parquet(f"{self.path}/{name}/batch={batch}/attempt={attempt}")
         known_rejects = self.rejects().select("url", "fetched_at", "reason")
-        new_rejects = built.rejected.join(known_rejects, ["url", "fetched_at", "reason"], "left_anti")
-        new_rejects.write.mode("overwrite").parquet(f"{self.path}/rejected_documents/batch={batch}/attempt={attempt}")
+        new_rows["rejected_documents"] = built.rejected.join(known_rejects, ["url", "fetched_at", "reason"], "left_anti")
+        schemas = dict(TABLE_SCHEMAS, rejected_documents=REJECTS_SCHEMA)
+
+        def write(name: str):
+            return lambda: new_rows[name].select(*schemas[name].fieldNames()).write.mode("overwrite") \
+                .parquet(f"{self.path}/{name}/batch={batch}/attempt={attempt}")
+
+        run_concurrently({name: write(name) for name in schemas})
         base = f"{self.path}/{{}}/batch={batch}/attempt={attempt}"
         loaded = self.spark.read.schema(TABLE_SCHEMAS["entities"]).parquet(base.format("entities")).count()
         rejected = self.spark.read.schema(REJECTS_SCHEMA).parquet(base.format("rejected_documents")).count()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans import analytics, catalog_store, staging
+from tidewater.sources.writes import run_concurrently
 
 STAGING_TABLES = ["stg_transactions", "stg_transactions_rejects", "stg_products", "stg_logs",
                   "log_parse_rejects", "stg_api"]
@@ -23,11 +24,11 @@ DASHBOARD_TABLES = ["sales_by_period", "product_performance", "top_products_per_
 
 
 def _write_all(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
-    written = {}
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        written[name] = spark.read.parquet(f"{out_dir}/{name}")
-    return written
+    def write(name: str):
+        return lambda: tables[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+    run_concurrently({name: write(name) for name in tables})
+    return {name: spark.read.parquet(f"{out_dir}/{name}") for name in tables}
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

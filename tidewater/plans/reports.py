@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans.catalog import TABLE_ORDER, CatalogTables
 from tidewater.sources.csv import write_csv
+from tidewater.sources.writes import run_concurrently
 
 
 def entity_overview(t: CatalogTables) -> DataFrame:
@@ -93,12 +94,10 @@ def catalog_report_export(spark: SparkSession, t: CatalogTables, out_dir: str) -
     """
     reports = [(name, fn(t)) for name, fn in REPORT_FILES]
     reports.append(("09_table_row_counts.csv", table_row_counts({n: t.table(n) for n in TABLE_ORDER})))
-    counts = []
-    for name, df in reports:
-        path = f"{out_dir}/{name}"
-        write_csv(df, path)
-        counts.append(spark.read.option("header", "true").csv(path)
-                      .agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("file_name"), "rows"))
+    run_concurrently({name: (lambda n=name, df=df: write_csv(df, f"{out_dir}/{n}")) for name, df in reports})
+    counts = [spark.read.option("header", "true").option("multiLine", "true").csv(f"{out_dir}/{name}")
+              .agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("file_name"), "rows")
+              for name, _ in reports]
     return reduce(DataFrame.unionByName, counts)
 
 
