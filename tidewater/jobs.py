@@ -87,8 +87,11 @@ MERGE_DAY = dt.date(2025, 7, 15)
 
 def _stage_transactions(spark: SparkSession, root: str, out: str) -> DataFrame:
     tx = read_table(spark, root, "shop_transactions")
-    staging.stg_transactions_rejects(tx).write.mode("overwrite").parquet(f"{out}/stg_transactions_rejects")
-    return staging.write_table(spark, staging.stg_transactions(tx), f"{out}/stg_transactions")
+    writes.run_concurrently({
+        "rejects": lambda: staging.stg_transactions_rejects(tx).write.mode("overwrite").parquet(f"{out}/stg_transactions_rejects"),
+        "staged": lambda: staging.stg_transactions(tx).write.mode("overwrite").parquet(f"{out}/stg_transactions"),
+    })
+    return spark.read.parquet(f"{out}/stg_transactions")
 
 
 def stg_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -138,8 +141,11 @@ def stg_logs(spark: SparkSession, root: str) -> DataFrame:
     keep = layers.materializer(spark, f"{out}/_work")
     lines = read_table(spark, root, "nav_log_lines")
     parsed = keep(staging.parse_log_lines(lines))
-    staging.log_parse_rejects(lines, parsed).write.mode("overwrite").parquet(f"{out}/log_parse_rejects")
-    return staging.write_table(spark, staging.stg_logs(lines, keep, parsed), f"{out}/stg_logs")
+    writes.run_concurrently({
+        "rejects": lambda: staging.log_parse_rejects(lines, parsed).write.mode("overwrite").parquet(f"{out}/log_parse_rejects"),
+        "staged": lambda: staging.stg_logs(lines, keep, parsed).write.mode("overwrite").parquet(f"{out}/stg_logs"),
+    })
+    return spark.read.parquet(f"{out}/stg_logs")
 
 
 def user_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -331,8 +337,9 @@ def cascade_delete_entities(spark: SparkSession, root: str) -> DataFrame:
     reduced = catalog_store.cascade_delete(
         tables, tables["entities"].filter(F.col("generation") == "unknown").select("id"),
         tables["types"].filter(F.col("name") == "myth").select("id"))
-    written = {n: staging.write_table(spark, df, f"{out}/reduced/{n}", catalog.TABLE_SCHEMAS[n])
-               for n, df in reduced.items()}
+    writes.run_concurrently({n: (lambda n=n, df=df: df.write.mode("overwrite").parquet(f"{out}/reduced/{n}"))
+                             for n, df in reduced.items()})
+    written = {n: spark.read.schema(catalog.TABLE_SCHEMAS[n]).parquet(f"{out}/reduced/{n}") for n in reduced}
     return reports.table_row_counts(written)
 
 
