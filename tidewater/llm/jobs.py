@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import passages, substrings
+from tidewater.llm import licenses, passages, quality, substrings, tokens
 
 #: Runs of blanks between words.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -31,3 +31,18 @@ def repeated_substring_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once byte strings of 50 bytes or more of earlier documents are gone."""
     kept = substrings.drop_repeated_substrings(documents(spark, folder, "doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digests of the tokens of each document, and of the text they decode to."""
+    return tokens.digest_tokens(documents(spark, folder, "doc_id", "text"), tokens.default_vocabulary()).drop("text")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of each document, and whether the quality rules keep it."""
+    return quality.rate_documents(documents(spark, folder, "doc_id", "text", "source")).drop("text", "source", "clean_text")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in each document."""
+    return licenses.find_licenses(documents(spark, folder, "doc_id", "text")).drop("text")
