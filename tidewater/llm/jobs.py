@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import licenses, passages, quality, substrings, tokens
+from tidewater.llm import licenses, passages, quality, shingles, substrings, tokens
 
 #: Runs of blanks between words.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -46,3 +46,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices in each document."""
     return licenses.find_licenses(documents(spark, folder, "doc_id", "text")).drop("text")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of each document's shingle set, and the group of near duplicates it belongs to."""
+    return shingles.group_near_duplicates(documents(spark, folder, "doc_id", "text")).withColumnRenamed("id", "doc_id")

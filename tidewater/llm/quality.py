@@ -10,18 +10,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Blank characters between words, as a set for trim() and as a pattern.
+#: Blank characters between words.
 BLANKS = " \t\n\x0b\x0c\r"
-BLANK_RUN = r"[\x20\x09-\x0D]+"
 #: Characters counted as symbols rather than prose.
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = r"[#*$%&|<>]"
 
 #: A text needs so many words, with at most this share of them in repeated three-word windows.
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 #: A line is boilerplate if more than so many documents of a host have it that are otherwise unlike.
 MOST_DOCUMENTS_PER_LINE = 100
-#: A document is depleted if less than this share of its words is left without boilerplate lines.
+#: A document is depleted if less than this share of its characters is left without boilerplate lines.
 LEAST_LEFT_PERCENT = 30
 
 
@@ -30,14 +29,14 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def words_of(text: Column) -> Column:
-    """The words of a text that isn't null."""
-    trimmed = F.btrim(text, F.lit(BLANKS))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, BLANK_RUN))
+def pieces_of(text: Column) -> Column:
+    """A text split at every blank: its words, and an empty piece for each blank too many.
 
-
-def without(text: Column, characters: str) -> Column:
-    return F.translate(text, characters, "")
+    Plain replacement and splitting by one character cost half as much as a pattern.
+    """
+    for blank in BLANKS[1:]:
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.split(text, " ")
 
 
 def count_repeated_words(words: Column) -> Column:
@@ -65,14 +64,14 @@ def count_repeated_words(words: Column) -> Column:
     return F.when(last < 1, F.lit(0).cast("long")).otherwise(bind(hashes, count))
 
 
-def lines_of(text: Column) -> Column:
-    """Hash (case and blanks normalised) and number of words of each line that has a word."""
-    lines = F.filter(F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS))), lambda line: line != "")
-    return F.transform(lines, lambda line: F.struct(line_hash(line).alias("line"), F.size(F.split(line, BLANK_RUN)).alias("words")))
+def line_hash(line: Column) -> Column:
+    """Hash of a line without case and outer blanks; the same for every line without a word."""
+    return F.xxhash64(F.lower(F.btrim(line, F.lit(BLANKS))))
 
 
-def line_hash(line: Column) -> Column:
-    return F.xxhash64(F.lower(F.regexp_replace(F.btrim(line, F.lit(BLANKS)), BLANK_RUN, " ")))
+def lines_of(text: Column) -> Column:
+    """Hash and number of characters of each line."""
+    return F.transform(F.split(text, "\n"), lambda line: F.struct(line_hash(line).alias("line"), F.length(line).alias("size")))
 
 
 def boilerplate_lines(lines: DataFrame, most: int = MOST_DOCUMENTS_PER_LINE) -> DataFrame:
@@ -82,7 +81,7 @@ def boilerplate_lines(lines: DataFrame, most: int = MOST_DOCUMENTS_PER_LINE) ->
     copies count once. Edited copies may differ there; therefore unlike documents must also be more than half of
     all that have the line.
     """
-    hashes = F.sort_array(F.array_distinct(F.col("lines.line")))
+    hashes = F.sort_array(F.array_remove(F.array_distinct(F.col("lines.line")), line_hash(F.lit(""))))
     each = lines.select("host", hashes.alias("all")).select("host", F.explode("all").alias("line"), "all")
     other = F.when(F.col("all")[0] == F.col("line"), F.get("all", F.lit(1))).otherwise(F.col("all")[0])
     unlike = each.groupBy("host", "line", other.alias("document")).agg(F.count("*").alias("documents"))
@@ -108,12 +107,21 @@ def rate_documents(
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "clean_text"]
     own = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_column).alias("id"), F.col(host_column).alias("host"), text.alias("text"))
     plain = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
+
+    def words(pieces: Column) -> Column:
+        return bind(
+            F.array_remove(pieces, ""),
+            lambda w: F.struct(
+                F.size(w).cast("long").alias("n_words"), (F.size(pieces) - 1).alias("blanks"), count_repeated_words(w).alias("n_repeat_words")
+            ),
+        )
+
     rated = own.select(
         "row", "id", "text",
-        F.length(without(F.col("text"), BLANKS)).cast("long").alias("word_chars"),
-        (F.length("text") - F.length(without(F.col("text"), SYMBOLS))).cast("long").alias("n_symbols"),
+        F.length("text").cast("long").alias("size"),
+        F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         bind(plain, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        bind(words_of(F.col("text")), lambda w: F.struct(F.size(w).cast("long").alias("n_words"), count_repeated_words(w).alias("n_repeat_words"))).alias("words"),
+        bind(pieces_of(F.col("text")), words).alias("words"),
         lines_of(F.col("text")).alias("lines"),
     )
     lines = own.select("id", "host", lines_of(F.col("text")).alias("lines"))
@@ -123,15 +131,15 @@ def rate_documents(
     of_document = found.join(bad, same, "left_semi").groupBy(F.col("id").alias("of")).agg(F.collect_set("line").alias("bad"))
     joined = rated.join(of_document, F.col("id") == F.col("of"), "left")
     left = F.aggregate(
-        F.filter("lines", lambda x: ~F.array_contains("bad", x["line"])), F.lit(0).cast("long"), lambda total, x: total + x["words"]
+        F.filter("lines", lambda x: ~F.array_contains("bad", x["line"])), F.lit(0).cast("long"), lambda total, x: total + x["size"]
     )
     n_words, n_repeat = F.col("words.n_words"), F.col("words.n_repeat_words")
     failed = (n_words < LEAST_WORDS) | (100 * n_repeat > MOST_REPEATED_PERCENT * n_words)
-    depleted = F.col("bad").isNotNull() & (100 * left < LEAST_LEFT_PERCENT * n_words)
+    depleted = F.col("bad").isNotNull() & (100 * left < LEAST_LEFT_PERCENT * F.col("size"))
     clean = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("bad", line_hash(line))), "\n")
     return joined.select(
         *(F.col("row")[c].alias(c) for c in docs.columns if c not in names),
-        n_words.alias("n_words"), "word_chars", "n_symbols", "n_dup_lines", n_repeat.alias("n_repeat_words"),
+        n_words.alias("n_words"), (F.col("size") - F.col("words.blanks")).alias("word_chars"), "n_symbols", "n_dup_lines", n_repeat.alias("n_repeat_words"),
         failed.alias("base_failed"), (~failed & ~depleted).alias("kept"),
         F.when(F.col("bad").isNull(), F.col("text")).otherwise(clean).alias("clean_text"),
     )
