@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import passages, quality, tokens
+from tidewater.llm import mixing, passages, quality, shingles, tokens
 from tidewater.session import run_dir
 
 
@@ -18,20 +18,35 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return kept.select(*(F.col("clean_text").alias("text") if c == "text" else c for c in docs.columns))
 
 
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The document with the smallest id of each group of near duplicates."""
+    groups = shingles.group_near_duplicates(docs).filter("id = component_id").select(F.col("id").alias("doc_id"))
+    return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
+
+
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages of 20 words or more that stand earlier in the corpus."""
+    """Documents without passages of 20 words or more that stand earlier in the corpus; empty ones go."""
     return passages.drop_repeated_passages(docs).filter("n_words > n_removed").select(*docs.columns)
 
 
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """As many copies of each document as bring its source to its target."""
+    copies = mixing.mix_sources(docs).filter("copies > 0").select(F.col("id").alias("doc_id"), "copies")
+    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select(*docs.columns)
+
+
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with the ids of their tokens."""
-    return tokens.encode_texts(docs, tokens.default_vocabulary())
+    """Documents with the ids of their tokens, and without their texts, which the ids decode to."""
+    return tokens.encode_texts(docs, tokens.default_vocabulary()).drop("text")
 
 
 STAGES = [
     ("quality rules", keep_good_documents),
+    ("n-gram Jaccard join", keep_one_of_each_group),
     ("substring dedup", drop_repeated_passages),
-    ("encode tokens", encode),
+    ("mixing sources", mix_sources),
+    ("BPE encoding", encode),
 ]
 
 

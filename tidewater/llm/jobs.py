@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import licenses, passages, quality, shingles, substrings, tokens
+from tidewater.llm import (
+    fingerprints,
+    language_model,
+    languages,
+    licenses,
+    mixing,
+    passages,
+    quality,
+    shingles,
+    substrings,
+    tokens,
+)
 
 #: Runs of blanks between words.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -51,3 +62,29 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Size of each document's shingle set, and the group of near duplicates it belongs to."""
     return shingles.group_near_duplicates(documents(spark, folder, "doc_id", "text")).withColumnRenamed("id", "doc_id")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes of each document, with the target of its source."""
+    mixed = mixing.mix_sources(documents(spark, folder, "doc_id", "text", "source"))
+    return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document; a quarter of the documents is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = documents(spark, folder, "doc_id", "text", "lang").withColumn("held_out", held_out)
+    counts = languages.learn_languages(docs.filter("not held_out").select("text", "lang"))
+    return languages.predict_languages(docs.select("doc_id", "text", "held_out"), counts).drop("text")
+
+
+def fingerprint_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document and of an edited copy, and how like the next document's fingerprint it is."""
+    return fingerprints.compare_with_next(documents(spark, folder, "doc_id", "text")).withColumnRenamed("id", "doc_id")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document under a model of four fifths of all documents, and under word counts alone."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    docs = documents(spark, folder, "doc_id", "text").withColumn("held_out", held_out)
+    return language_model.score_texts(docs).withColumnRenamed("id", "doc_id")

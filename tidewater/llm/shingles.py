@@ -183,17 +183,9 @@ def similar_sets(texts: DataFrame, shared: DataFrame) -> DataFrame:
     return groups if more.isEmpty() else group_links(links.union(more))
 
 
-def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, n_shingles, component_id) of each document; the component is the smallest id reachable by links.
-
-    Two documents link from LEAST_PERCENT Jaccard similarity of their distinct shingles of five words, A-Z in
-    lower case. Documents without words link with nothing. Rows without an id are left out; rows that repeat an
-    id stay. An empty table gives an empty one.
-    """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter("id is not null")
+def group_by_parts(texts: DataFrame, parts: DataFrame) -> DataFrame:
+    """(id, n_shingles, component_id) of ``texts`` (id, text); sets that share a row of ``parts`` are compared."""
     sets = written(texts.mapInArrow(over_texts([pa.int64()] * 3, find_sets), SETS), "sets")
-    frequency = shingle_frequencies(texts)
-    parts = texts.mapInArrow(over_texts([pa.int64(), pa.int64(), pa.int32()], sketch_parts(frequency)), PARTS)
     of_part = Window.partitionBy("part")
     shared = (
         parts.withColumn("centre", F.min(F.struct("set", "size")).over(of_part))
@@ -206,3 +198,15 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     grouped = grouped.select("id", "n_shingles", key.alias("group"))
     least = grouped.filter("group is not null").groupBy("group").agg(F.min("id").alias("least"))
     return grouped.join(least, "group", "left").select("id", "n_shingles", F.coalesce("least", "id").alias("component_id"))
+
+
+def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, n_shingles, component_id) of each document; the component is the smallest id reachable by links.
+
+    Two documents link from LEAST_PERCENT Jaccard similarity of their distinct shingles of five words, A-Z in
+    lower case. Documents without words link with nothing. Rows without an id are left out; rows that repeat an
+    id stay. An empty table gives an empty one.
+    """
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter("id is not null")
+    kinds = [pa.int64(), pa.int64(), pa.int32()]
+    return group_by_parts(texts, texts.mapInArrow(over_texts(kinds, sketch_parts(shingle_frequencies(texts))), PARTS))
