@@ -81,7 +81,7 @@ class SuffixAutomaton:
         return lengths
 
 
-def pieces_of(windows: repeats.Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def pieces_of(windows: repeats.Windows, id_column: str, text_column: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Task that gives the words of every span still to be compared, and passes settled spans on without words.
 
     Spans at crowded anchors fall into single windows, each with its content as its shard.
@@ -89,8 +89,9 @@ def pieces_of(windows: repeats.Windows) -> Callable[[Iterator[pa.RecordBatch]],
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("id").to_numpy(zero_copy_only=False)
-            for begin, texts in rolling.slices(batch.column("text")):
+            batch = batch.filter(batch.column("__spans").is_valid())
+            ids = batch.column(id_column).cast(pa.int64()).to_numpy(zero_copy_only=False)
+            for begin, texts in rolling.slices(batch.column(text_column)):
                 words, firsts = rolling.words_of(texts)
                 names = rolling.mix(rolling.grams(words, windows.size)).view(np.int64)
                 spans = batch.column("__spans").slice(begin, len(texts))
@@ -157,7 +158,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter("id is not null and text is not null")
     runs = repeats.compare_runs(texts, windows, CROWD)
     spans = runs.groupBy("id").agg(F.collect_list(F.struct("start", "windows", "anchor", "crowded", "repeated")).alias("spans"))
-    pieces = repeats.with_spans(texts, spans, "id").filter("__spans is not null").mapInArrow(pieces_of(windows), PIECES)
+    pieces = repeats.with_spans(docs, spans, id_column).mapInArrow(pieces_of(windows, id_column, text_column), PIECES)
     return (
         pieces.repartition("shard").sortWithinPartitions("shard", "id", "start").mapInArrow(match_shards(words), SPANS)
     )

@@ -145,7 +145,11 @@ def list_fields(column: pa.Array, *names: str) -> tuple[np.ndarray, list[np.ndar
 
 
 def with_spans(docs: DataFrame, spans: DataFrame, id_column: str) -> DataFrame:
-    """``docs`` with the column __spans of each document's spans; null where there are none."""
+    """``docs`` with the column __spans of each document's spans; null where there are none.
+
+    A search joins its documents twice, once to compare spans and once to cut them. Both joins take the same
+    columns and rows, so that Spark shuffles the texts once.
+    """
     found = spans.withColumnsRenamed({"id": "__id", "spans": "__spans"})
     return docs.join(found, docs[id_column] == found["__id"], "left").drop("__id")
 

@@ -166,11 +166,14 @@ def fitting(smaller: str, larger: str) -> F.Column:
     return 100 * F.least(smaller, larger) >= LEAST_PERCENT * F.greatest(smaller, larger)
 
 
-def similar_sets(texts: DataFrame, shared: DataFrame) -> DataFrame:
-    """(node, group) of all sets linked to another; ``shared`` has the candidate keys (part, set, size, centre)."""
-    wanted = shared.select("set").distinct()
-    packed = texts.mapInArrow(over_texts([pa.int64(), pa.binary()], pack_sets), PACKED)
-    packed = written(packed.join(wanted, "set", "left_semi").groupBy("set").agg(F.first("shingles").alias("shingles")), "sets")
+def similar_sets(texts: DataFrame, sets: DataFrame, shared: DataFrame) -> DataFrame:
+    """(node, group) of all sets linked to another; ``shared`` has the candidate keys (part, set, size, centre).
+
+    One document stands for each of the ``sets`` (id, set) that may have a link.
+    """
+    wanted = sets.join(shared.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
+    packed = texts.join(wanted, "id", "left_semi").mapInArrow(over_texts([pa.int64(), pa.binary()], pack_sets), PACKED)
+    packed = written(packed.dropDuplicates(["set"]), "sets")
     stars = shared.filter((F.col("set") != F.col("centre.set")) & fitting("size", "centre.size"))
     links = written(verify(stars.select(F.col("centre.set").alias("a"), F.col("set").alias("b")).distinct(), packed), "links")
     groups = group_links(links)
@@ -192,7 +195,7 @@ def group_by_parts(texts: DataFrame, parts: DataFrame) -> DataFrame:
         .withColumn("several", F.max("set").over(of_part) != F.col("centre.set"))
         .filter("several").drop("several").distinct()
     )
-    groups = similar_sets(texts, written(shared, "parts"))
+    groups = similar_sets(texts, sets, written(shared, "parts"))
     grouped = sets.join(groups, sets["set"] == groups["node"], "left")
     key = F.when(F.col("n_shingles") > 0, F.coalesce("group", "set"))
     grouped = grouped.select("id", "n_shingles", key.alias("group"))

@@ -20,13 +20,14 @@ from tidewater.llm import repeats, rolling
 NAMES = "name long, id long, start int, windows int, repeated boolean"
 
 
-def name_positions(windows: repeats.Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def name_positions(windows: repeats.Windows, id_column: str, text_column: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Task that names every window of the spans still to be compared, and passes settled spans on."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("id").to_numpy(zero_copy_only=False)
-            for begin, texts in rolling.slices(batch.column("text")):
+            batch = batch.filter(batch.column("__spans").is_valid())
+            ids = batch.column(id_column).cast(pa.int64()).to_numpy(zero_copy_only=False)
+            for begin, texts in rolling.slices(batch.column(text_column)):
                 flat, firsts = rolling.flat_bytes(texts)
                 lists, (start, count, settled) = repeats.list_fields(
                     batch.column("__spans").slice(begin, len(texts)), "start", "windows", "repeated"
@@ -57,7 +58,7 @@ def repeated_substrings(docs: DataFrame, id_column: str = "doc_id", text_column:
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter("id is not null and text is not null")
     runs = repeats.compare_runs(texts, windows)
     spans = runs.groupBy("id").agg(F.collect_list(F.struct("start", "windows", "repeated")).alias("spans"))
-    named = repeats.with_spans(texts, spans, "id").filter("__spans is not null").mapInArrow(name_positions(windows), NAMES)
+    named = repeats.with_spans(docs, spans, id_column).mapInArrow(name_positions(windows, id_column, text_column), NAMES)
     first = F.min("id").over(Window.partitionBy("name").orderBy("id"))
     return named.withColumn("first", first).filter("repeated or id > first").select("id", "start", "windows")
 
