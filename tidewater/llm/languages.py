@@ -73,7 +73,7 @@ def learn_languages(labelled: DataFrame) -> pd.DataFrame:
     There are at most SYMBOLS ** 3 contexts for each language, whatever the size of the corpus.
     """
     known = labelled.filter("lang is not null and text is not null").select("lang", "text")
-    return known.mapInArrow(count_contexts, "lang string, context int, number long").groupBy("lang", "context").agg(F.sum("number").alias("number")).orderBy("lang", "context").toPandas()
+    return known.mapInArrow(count_contexts, "lang string, context int, number long").groupBy("lang", "context").agg(F.sum("number").alias("number")).orderBy("lang", "context").toArrow().to_pandas()
 
 
 def code_lengths(context: np.ndarray, number: np.ndarray) -> np.ndarray:

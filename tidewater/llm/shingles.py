@@ -7,8 +7,10 @@ has; so if parts are taken in one global order, the first n/4 + 1 of both must h
 are compared within bands of size, as parts depend on their number. Parts with rare shingles come first, which
 keeps passages that many documents share from bringing unlike documents together.
 
-Candidates are verified with their full sets: first each document with one centre for each shared part, then
-what is still in different groups. No group of copies is expanded into all its pairs.
+A candidate pair first compares short bit sketches, in which every shingle flips one bit: their Hamming distance
+never exceeds the symmetric difference either. Only pairs that pass are verified with their full sets: first each
+document with one centre for each shared part, then what is still in different groups. No group of copies is
+expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -27,11 +29,13 @@ SHINGLE = 5
 #: Least similarity in percent. The sketches' share of parts (a quarter) follows from it: 1/0.8 - 1.
 LEAST_PERCENT = 80
 #: Size of the table of shingle frequencies: 2 ** FREQUENCY_BITS bytes, whatever the corpus.
-FREQUENCY_BITS = 20
+FREQUENCY_BITS = 19
 #: Least number of parts in a sketch, as a power of two.
 LEAST_PARTS = 10
+#: Bits of the sketch that pairs compare before their sets.
+SKETCH_BITS = 1024
 
-SETS = "id long, n_shingles long, set long"
+SETS = "id long, n_shingles long, set long, sketch array<long>"
 PACKED = "set long, shingles binary"
 PARTS = "part long, set long, size int"
 
@@ -75,7 +79,12 @@ def over_texts(kinds: list[pa.DataType], use: Callable) -> Callable[[Iterator[pa
 
 
 def find_sets(ids: pa.Array, hashes: np.ndarray, offsets: np.ndarray) -> tuple:
-    return ["id", "n_shingles", "set"], ids, np.diff(offsets), set_hashes(hashes, offsets)
+    """Size, hash and bit sketch of each document's set."""
+    owner = np.repeat(np.arange(len(ids)), np.diff(offsets))
+    bits = owner * SKETCH_BITS + (hashes & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+    parity = np.bincount(bits, minlength=len(ids) * SKETCH_BITS) & 1
+    sketch = np.packbits(parity.astype(np.uint8)).view(np.int64).reshape(len(ids), -1)
+    return ["id", "n_shingles", "set", "sketch"], ids, np.diff(offsets), set_hashes(hashes, offsets), list(sketch)
 
 
 def pack_sets(ids: pa.Array, hashes: np.ndarray, offsets: np.ndarray) -> tuple:
@@ -97,9 +106,9 @@ def count_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def shingle_frequencies(texts: DataFrame) -> np.ndarray:
     """Power of two of the number of documents in each slot of shingle hashes, as one byte each."""
     counted = texts.select("text").mapInArrow(count_frequencies, "slot int, documents long").groupBy("slot").agg(F.sum("documents").alias("documents"))
-    found = counted.select("slot", F.log2("documents").cast("byte").alias("power")).toPandas()
+    found = counted.select("slot", F.log2("documents").cast("byte").alias("power")).toArrow()
     table = np.zeros(1 << FREQUENCY_BITS, dtype=np.uint8)
-    table[found["slot"].to_numpy()] = found["power"].to_numpy()
+    table[found.column("slot").to_numpy()] = found.column("power").to_numpy()
     return table
 
 
@@ -166,29 +175,44 @@ def fitting(smaller: str, larger: str) -> F.Column:
     return 100 * F.least(smaller, larger) >= LEAST_PERCENT * F.greatest(smaller, larger)
 
 
-def similar_sets(texts: DataFrame, sets: DataFrame, shared: DataFrame) -> DataFrame:
-    """(node, group) of all sets linked to another; ``shared`` has the candidate keys (part, set, size, centre).
+def plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` whose sketches don't rule the similarity out."""
+    of_a, of_b = (sets.select(F.col("set").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"of_{x}")) for x in "ab")
+    unlike = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    # similarity = (total - unlike) / (total + unlike) for sets of ``total`` shingles together
+    most = (100 - LEAST_PERCENT) * (F.col("n_a") + F.col("n_b"))
+    return pairs.join(of_a, "a").join(of_b, "b").filter((100 + LEAST_PERCENT) * unlike <= most).select("a", "b")
 
-    One document stands for each of the ``sets`` (id, set) that may have a link.
-    """
-    wanted = sets.join(shared.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
+
+def link(texts: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of ``sets`` that are similar enough; one document stands for each set."""
+    pairs = written(plausible(pairs.distinct(), sets), "pairs")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    wanted = written(sets.join(named, "set").select("id"), "ids")
     packed = texts.join(wanted, "id", "left_semi").mapInArrow(over_texts([pa.int64(), pa.binary()], pack_sets), PACKED)
-    packed = written(packed.dropDuplicates(["set"]), "sets")
+    return written(verify(pairs, written(packed, "sets")), "links")
+
+
+def similar_sets(texts: DataFrame, sets: DataFrame, shared: DataFrame) -> DataFrame:
+    """(node, group) of all sets linked to another; ``shared`` has the candidate keys (part, set, size, centre)."""
+    sets = written(sets.groupBy("set").agg(F.min_by(F.struct("id", "n_shingles", "sketch"), "id").alias("one")).select("set", "one.*"), "sets")
     stars = shared.filter((F.col("set") != F.col("centre.set")) & fitting("size", "centre.size"))
-    links = written(verify(stars.select(F.col("centre.set").alias("a"), F.col("set").alias("b")).distinct(), packed), "links")
+    links = link(texts, sets, stars.select(F.col("centre.set").alias("a"), F.col("set").alias("b")))
     groups = group_links(links)
     placed = shared.join(groups, F.col("set") == F.col("node"), "left").select("part", "set", "size", F.coalesce("group", "set").alias("group"))
     of_part = Window.partitionBy("part")
     open_parts = written(placed.withColumn("open", F.min("group").over(of_part) != F.max("group").over(of_part)).filter("open").drop("open"), "parts")
     other = open_parts.withColumnsRenamed({"set": "b", "size": "b_size", "group": "b_group"})
     rest = open_parts.join(other, "part").filter((F.col("group") < F.col("b_group")) & fitting("size", "b_size"))
-    more = written(verify(rest.select(F.col("set").alias("a"), "b").distinct(), packed), "links")
+    # Pairs with the centre have been compared already.
+    rest = rest.select(F.col("set").alias("a"), "b").distinct().join(stars.select(F.col("centre.set").alias("a"), F.col("set").alias("b")), ["a", "b"], "left_anti")
+    more = link(texts, sets, rest)
     return groups if more.isEmpty() else group_links(links.union(more))
 
 
 def group_by_parts(texts: DataFrame, parts: DataFrame) -> DataFrame:
     """(id, n_shingles, component_id) of ``texts`` (id, text); sets that share a row of ``parts`` are compared."""
-    sets = written(texts.mapInArrow(over_texts([pa.int64()] * 3, find_sets), SETS), "sets")
+    sets = written(texts.mapInArrow(over_texts([pa.int64()] * 3 + [pa.list_(pa.int64())], find_sets), SETS), "sets")
     of_part = Window.partitionBy("part")
     shared = (
         parts.withColumn("centre", F.min(F.struct("set", "size")).over(of_part))

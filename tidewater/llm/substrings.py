@@ -3,7 +3,7 @@
 Names of ever longer strings are made from pairs of names at an offset, as in suffix-array construction by
 doubling: equal names mean equal strings. Spark sorts (name, position) pairs and drops what is unique before
 names grow to the threshold, so only places that repeat so far reach the last and largest sort. The first sort
-names runs of windows around shared 16-byte anchors; the second names single windows of full length.
+names runs of windows around shared anchors of two fifths of the length; the second names single windows of full length.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def repeated_substrings(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     Documents without an id or text take no part. Rows that repeat an id count as the same document.
     """
-    windows = repeats.Windows(size=size, anchor=max(1, size // 3), words=False, within=False)
+    windows = repeats.Windows(size=size, anchor=max(1, size * 2 // 5), words=False, within=False)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter("id is not null and text is not null")
     runs = repeats.compare_runs(texts, windows)
     spans = runs.groupBy("id").agg(F.collect_list(F.struct("start", "windows", "repeated")).alias("spans"))
@@ -70,6 +70,6 @@ def drop_repeated_substrings(docs: DataFrame, id_column: str = "doc_id", text_co
     input. All rows and columns stay; a null text becomes empty; the added counts replace columns of the same
     name. An empty table gives an empty one.
     """
-    windows = repeats.Windows(size=size, anchor=max(1, size // 3), words=False, within=False)
+    windows = repeats.Windows(size=size, anchor=max(1, size * 2 // 5), words=False, within=False)
     spans = repeated_substrings(docs, id_column, text_column, size)
     return repeats.cut_repeats(docs, spans, windows, id_column, text_column, ("n_bytes", "n_removed", "n_spans"))
