@@ -380,16 +380,20 @@ def transactions_daily_ingest(spark: SparkSession, root: str) -> DataFrame:
     return raw_zone.read_day(spark, zone, "transactions", SCHEMAS["shop_transactions"], INGEST_DAY)
 
 
+#: Matches the log table whether it is one file or a folder of part files; a stream takes no plain file.
+LOG_LINES = "nav_log_lines.{parquet}"
+
+
 def log_stream_collect(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "log_stream_collect")
-    collect.collect_logs(spark, root, f"{out}/raw_logs", f"{out}/checkpoint", pattern="nav_log_lines.parquet")
+    collect.collect_logs(spark, f"{root}/{LOG_LINES}", f"{out}/raw_logs", f"{out}/checkpoint")
     return collect.read_sink(spark, f"{out}/raw_logs", T.StructType(
         [f for f in SCHEMAS["nav_log_lines"].fields if f.name != "user_id"])).select("received_at", "ingest_date", "line")
 
 
 def stream_sessions(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "stream_sessions")
-    sessions.stream_sessions(spark, root, f"{out}/sessions", f"{out}/checkpoint", pattern="nav_log_lines.parquet")
+    sessions.stream_sessions(spark, f"{root}/{LOG_LINES}", f"{out}/sessions", f"{out}/checkpoint")
     return sessions.close_open_sessions(spark, read_table(spark, root, "nav_log_lines"), f"{out}/sessions")
 
 

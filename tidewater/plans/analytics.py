@@ -22,6 +22,7 @@ from tidewater.functions.money import line_value
 from tidewater.functions.tiers import corrected_tier
 from tidewater.functions.timeparse import utc_date
 from tidewater.operators.dedup import first_per_key
+from tidewater.session import run_dir
 
 # log2 of the number of HLL sketch buckets: relative standard error about 0.8%, and small groups are
 # counted (practically) exactly while the sketch is still in its coupon-list mode.
@@ -32,6 +33,10 @@ def fct_sales(stg_transactions: DataFrame, stg_products: DataFrame) -> DataFrame
     """One row per staged sale with its product (smallest SKU among products sharing the id)."""
     by_id = first_per_key(stg_products.filter(F.col("product_id").isNotNull()).select("product_id", "sku", "category"),
                           ["product_id"], [F.col("sku")])
+    # Read back from a table, the lookup lets Spark split the best sellers' partitions of the join.
+    spark, path = by_id.sparkSession, run_dir(by_id.sparkSession, "product_lookup")
+    by_id.write.parquet(path)
+    by_id = spark.read.parquet(path)
     joined = stg_transactions.join(by_id, "product_id", "left")
     return joined.select(
         "transaction_id", "transaction_day", "user_id", "product_id", "sku", "category", "quantity", "price",

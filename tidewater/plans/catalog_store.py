@@ -187,10 +187,9 @@ def listing_pages(responses: DataFrame) -> DataFrame:
 
 
 def failed_listing_pages(responses: DataFrame) -> DataFrame:
-    """Listing page urls that never succeeded."""
-    pages = responses.filter(F.col("endpoint") == "page")
-    ok = (F.col("status") == 200) & F.col("body").isNotNull()
-    return pages.groupBy("url").agg(F.max(ok.cast("int")).alias("_ok")).filter(F.col("_ok") == 0).select("url")
+    """Listing page urls without any readable answer."""
+    pages = responses.filter(F.col("endpoint") == "page").select("url").distinct()
+    return pages.join(listing_pages(responses), F.col("url") == F.col("page_url"), "left_anti")
 
 
 def rest_page_listing(responses: DataFrame, check: bool = True) -> DataFrame:
@@ -218,7 +217,7 @@ def listing_coverage(responses: DataFrame, entities: DataFrame) -> DataFrame:
     listed = rest_page_listing(responses, check=False).select("url").distinct()
     ok = (F.col("status") == 200) & F.col("body").isNotNull()
     seen = responses.groupBy("url").agg(
-        F.max((ok & (F.col("endpoint") == "entity")).cast("int")).alias("_fetched"))
+        F.max(F.when(ok & (F.col("endpoint") == "entity"), 1).otherwise(0)).alias("_fetched"))
     ids = entities.select(F.col("id").alias("_id")).distinct()
     per_url = (listed.join(seen, "url", "left")
                .withColumn("_lid", url_entity_id())

@@ -8,6 +8,7 @@ rerun on the same inputs leaves the same tables.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 from functools import reduce
 
@@ -39,7 +40,7 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def materializer(spark: SparkSession, folder: str) -> Callable[[DataFrame], DataFrame]:
     """A function that writes a DataFrame under ``folder`` and returns it read back (a lineage cut)."""
-    counter = iter(range(1_000_000))
+    counter = itertools.count()
 
     def materialize(df: DataFrame) -> DataFrame:
         path = f"{folder}/part-{next(counter)}"

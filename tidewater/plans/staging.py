@@ -146,7 +146,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     v = with_computed(lines, _v=F.expr("try_parse_json(line)"))
     fields = with_computed(
         v.select("received_at", "ingest_date", "line", "_v"),
-        _is_object=F.col("_v").isNotNull() & F.ltrim(F.col("line")).startswith("{"),
+        _is_object=F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False)),
         _event_id=F.when(_vtype("$.event_id").isin(*_INTEGER_TYPES), F.expr("variant_get(_v, '$.event_id', 'bigint')")),
         _ts_text=F.when(_vtype("$.ts") == "STRING", F.expr("variant_get(_v, '$.ts', 'string')")),
         _type_text=F.when(_vtype("$.event_type") == "STRING", F.expr("variant_get(_v, '$.event_type', 'string')")),
@@ -290,17 +290,17 @@ def product_price_history(feed: DataFrame) -> DataFrame:
 
     Drops are first reduced to one price per (sku, drop day) - rows of one sku and day are identical
     copies - so the per-SKU window sees at most one row per day, however many copies were dropped.
-    One row per drop whose parsed price differs from the previous drop's (both non-NULL):
+    One row per drop whose parsed price differs from the last one known before it:
     sku, ingest_date, previous_price, list_price and change_pct (percent of the previous price).
     """
     from pyspark.sql import Window
 
     prices = (normalise_products(feed).groupBy("sku", "ingest_date")
-              .agg(F.first("list_price", ignorenulls=True).alias("list_price")))
+              .agg(F.first("list_price", ignorenulls=True).alias("list_price"))
+              .filter("list_price is not null"))
     w = Window.partitionBy("sku").orderBy("ingest_date")
     with_prev = prices.withColumn("previous_price", F.lag("list_price").over(w))
-    changed = with_prev.filter(F.col("previous_price").isNotNull() & F.col("list_price").isNotNull()
-                               & (F.col("list_price") != F.col("previous_price")))
+    changed = with_prev.filter(F.col("list_price") != F.col("previous_price"))
     return changed.select(
         "sku", "ingest_date", "previous_price", "list_price",
         F.when(F.col("previous_price") != 0,

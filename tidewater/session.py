@@ -35,6 +35,8 @@ def work_root(spark: SparkSession) -> str:
     value = configured_checkpoint_dir(spark)
     if value:
         return value.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{CHECKPOINT_KEY} must name a folder that all machines of the cluster share")
     key = id(spark.sparkContext)
     if key not in _LOCAL_FALLBACK:
         path = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))

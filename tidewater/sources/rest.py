@@ -42,7 +42,7 @@ def http_transport(url: str, timeout: float) -> tuple[int | None, str | None, st
     except TimeoutError:
         return None, None, "timeout"
     except (urllib.error.URLError, OSError) as exc:
-        return None, None, str(exc)[:200]
+        return None, None, str(exc)
 
 
 def fetch_one(url: str, transport: Transport, sleep: Callable[[float], None], timeout: float,
@@ -105,9 +105,9 @@ LISTING_SCHEMA = StructType([
 
 
 class PageRange(InputPartition):
-    """Listing pages ``[first, last)`` by offset, fetched by one task."""
+    """Listing pages ``[first, last)`` by offset, fetched by one task; without ``last``, all that follow."""
 
-    def __init__(self, first: int, last: int):
+    def __init__(self, first: int, last: int | None):
         self.first = first
         self.last = last
 
@@ -137,11 +137,13 @@ class RestListingReader(DataSourceReader):
         count = int(self._page(0).get("count") or 0)
         offsets = list(range(0, max(count, 1), self.limit))
         step = self.pages_per_task * self.limit
-        return [PageRange(o, min(o + step, offsets[-1] + self.limit)) for o in range(0, offsets[-1] + 1, step)]
+        starts = list(range(0, offsets[-1] + 1, step))
+        # The advertised count may be too low, so the last task goes on until the collection ends.
+        return [PageRange(first, last) for first, last in zip(starts, [*starts[1:], None])]
 
     def read(self, partition: PageRange):
         offset = partition.first
-        while offset < partition.last:
+        while partition.last is None or offset < partition.last:
             page = self._page(offset)
             results = page.get("results") or []
             if not results:
