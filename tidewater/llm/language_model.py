@@ -1,18 +1,18 @@
 """Log-probabilities of texts under a smoothed word-pair model of a corpus, as a weighted backoff automaton.
 
 The model grows with the corpus, so it is never sent whole to a task. Documents are dealt into blocks; Spark
-joins the n-grams of each block with their counts over the corpus, and each block scores its texts with the part
-of the automaton that they can reach. A state is the last word. It has an arc for each known successor, and a
+adds up the n-grams of all blocks by name and returns to each block the totals of its own, and each block scores its
+texts with the part of the automaton that they can reach. A state is the last word. It has an arc for each known successor, and a
 failure arc to the state without context, which knows every word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm import rolling
@@ -26,55 +26,110 @@ LEAST_PAIRS = 2
 #: Bytes of text whose n-grams a task counts together before it sends them on.
 COUNTED_BYTES = 1 << 24
 
-GRAMS = "gram long, block int, number int, pair boolean"
+GRAMS = "part int, block int, grams binary, numbers binary"
+TOTALS = "block int, grams binary, numbers binary, tokens long, kinds long, single long"
 SCORES = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 def sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """START, the words and END of every text in one array, and where each text begins."""
+    """START, the words and END of every text in one array of even names, and where each text begins."""
     words, firsts = rolling.words_of(texts, fold_case=True)
     begins = firsts + 2 * np.arange(len(firsts))
     flat = np.empty(begins[-1], dtype=np.uint64)
     flat[begins[:-1]], flat[begins[1:] - 1] = START, END
-    flat[np.arange(len(words)) + 1 + 2 * np.repeat(np.arange(len(texts)), np.diff(firsts))] = words
+    flat[np.arange(len(words)) + 1 + 2 * np.repeat(np.arange(len(texts)), np.diff(firsts))] = words & ~np.uint64(1)
     return flat, begins
 
 
 def pairs_of(flat: np.ndarray) -> np.ndarray:
-    """A hash for each word with the one before it; the first has none."""
-    return rolling.mix(rolling.grams(flat, 2))
-
-
-def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task that counts words and word pairs of each block; held-out texts have theirs with number 0."""
-    for batch in batches:
-        for begin, most in rolling.slices(batch.column("text"), COUNTED_BYTES):
-            held = batch.column("held_out").slice(begin, len(most)).to_numpy(zero_copy_only=False).astype(bool)
-            blocks = batch.column("block").slice(begin, len(most)).to_numpy()
-            for block in np.unique(blocks):
-                rows = np.flatnonzero(blocks == block)
-                grams: dict[bool, list] = {False: [], True: []}
-                for at, texts in rolling.slices(most.take(pa.array(rows))):
-                    flat, begins = sequences(texts)
-                    learned = np.repeat(~held[rows[at : at + len(texts)]], np.diff(begins))
-                    inner = np.ones(len(flat), dtype=bool)
-                    inner[begins[:-1]] = False
-                    grams[False].append((flat, learned))
-                    grams[True].append((pairs_of(flat)[inner[1:]], learned[1:][inner[1:]]))
-                for pair, found in grams.items():
-                    values, learned = (np.concatenate(x) for x in zip(*found))
-                    order = np.argsort(values)
-                    values, learned = values[order], learned[order]
-                    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
-                    number = np.add.reduceat(learned.astype(np.int32), starts)
+    """An odd name for each word with the one before it; the first has none."""
+    return rolling.mix(rolling.grams(flat, 2)) | np.uint64(1)
+
+
+def packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """Pieces of ``values`` from each edge to the next, as binary values."""
+    offsets = (edges * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, dtype=np.uint8), *(rolling.flat_bytes(c)[0] for c in column.chunks)]).view(kind)
+
+
+def first_of_equals(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+
+
+def count_grams(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task that counts words and word pairs of each block, and deals them into parts of the range of names.
+
+    Held-out texts have theirs with number 0.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, most in rolling.slices(batch.column("text"), COUNTED_BYTES):
+                held = batch.column("held_out").slice(begin, len(most)).to_numpy(zero_copy_only=False).astype(bool)
+                blocks = batch.column("block").slice(begin, len(most)).to_numpy()
+                for block in np.unique(blocks):
+                    rows = np.flatnonzero(blocks == block)
+                    found = []
+                    for at, texts in rolling.slices(most.take(pa.array(rows))):
+                        flat, begins = sequences(texts)
+                        learned = np.repeat(~held[rows[at : at + len(texts)]], np.diff(begins))
+                        inner = np.ones(len(flat), dtype=bool)
+                        inner[begins[:-1]] = False
+                        found += [(flat, learned), (pairs_of(flat)[inner[1:]], learned[1:][inner[1:]])]
+                    grams, learned = (np.concatenate(x) for x in zip(*found))
+                    order = np.argsort(grams)
+                    grams, learned = grams[order], learned[order]
+                    starts = first_of_equals(grams)
+                    grams, numbers = grams[starts], np.add.reduceat(learned, starts, dtype=np.int32)
+                    part = (((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int32)
+                    heads = first_of_equals(part)
+                    edges = np.append(heads, len(part))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(values[starts].view(np.int64)), pa.array(np.full(len(starts), block, np.int32)), pa.array(number.astype(np.int32)), pa.array(np.full(len(starts), pair))],
-                        names=["gram", "block", "number", "pair"],
+                        [pa.array(part[heads]), pa.array(np.full(len(heads), block, np.int32)), packed(grams, edges), packed(numbers, edges)],
+                        names=["part", "block", "grams", "numbers"],
                     )
 
+    return task
+
+
+def total_grams(blocks: int) -> Callable[[pa.Table], pa.Table]:
+    """Function of one part's grams that returns to each block its own ones with their numbers in the corpus.
+
+    Every block also gets the part's share of all tokens, distinct tokens and tokens seen once, so that the shares
+    add up to those of the corpus.
+    """
+
+    def total(part: pa.Table) -> pa.Table:
+        grams, numbers = unpacked(part.column("grams"), np.uint64), unpacked(part.column("numbers"), np.int32)
+        lengths = np.concatenate([np.diff(rolling.flat_bytes(c)[1]) for c in part.column("grams").chunks]) // 8
+        block = np.repeat(part.column("block").to_numpy(), lengths)
+        order = np.lexsort((block, grams))
+        grams, numbers, block = grams[order], numbers[order], block[order]
+        starts = first_of_equals(grams)
+        totals = np.add.reduceat(numbers, starts, dtype=np.int64)
+        words = totals[(grams[starts] & np.uint64(1) == 0) & (grams[starts] != START)]
+        shares = [int(words.sum()), int(np.count_nonzero(words)), int(np.count_nonzero(words == 1))]
+        totals = np.repeat(totals, np.diff(np.append(starts, len(grams))))
+        wanted = totals >= np.where(grams & np.uint64(1), LEAST_PAIRS, 1)
+        wanted[1:] &= (grams[1:] != grams[:-1]) | (block[1:] != block[:-1])
+        grams, totals, block = grams[wanted], totals[wanted], block[wanted]
+        order = np.argsort(block, kind="stable")
+        edges = np.searchsorted(block[order], np.arange(blocks + 1))
+        return pa.table(
+            [pa.array(np.arange(blocks, dtype=np.int32)), packed(grams[order], edges), packed(totals[order], edges)]
+            + [pa.array(np.full(blocks, share)) for share in shares],
+            names=["block", "grams", "numbers", "tokens", "kinds", "single"],
+        )
+
+    return total
+
 
 class BackoffAutomaton:
-    """The part of the model that some texts need: sorted hashes of words and word pairs with their counts."""
+    """The part of the model that some texts need: sorted names of words and word pairs with their counts."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, tokens: int, kinds: int, single: int) -> None:
         order = np.argsort(grams)
@@ -106,8 +161,8 @@ def score_block(texts: pa.Table, grams: pa.Table) -> pa.Table:
     """Scores of one block's texts."""
     out = []
     if len(texts):
-        sums = [texts.column(c)[0].as_py() for c in ("tokens", "kinds", "single")]
-        model = BackoffAutomaton(grams.column("gram").to_numpy().view(np.uint64), grams.column("number").to_numpy(), *sums)
+        corpus = [int(grams.column(c).to_numpy().sum()) for c in ("tokens", "kinds", "single")]
+        model = BackoffAutomaton(unpacked(grams.column("grams"), np.uint64), unpacked(grams.column("numbers"), np.int64), *corpus)
         for batch in texts.to_batches():
             for begin, part in rolling.slices(batch.column("text")):
                 flat, begins = sequences(part)
@@ -121,7 +176,7 @@ def score_block(texts: pa.Table, grams: pa.Table) -> pa.Table:
                 rows = batch.slice(begin, len(part))
                 out.append(pa.RecordBatch.from_arrays(
                     [rows.column("id"), rows.column("held_out"), pa.array(np.diff(begins) - 1), pa.array(sums[0].astype(np.int64)),
-                     rows.column("tokens"), pa.array(sums[1]), pa.array(sums[2])],
+                     pa.array(np.full(len(part), corpus[0])), pa.array(sums[1]), pa.array(sums[2])],
                     names=["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                 ))
     kinds = [("id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
@@ -141,10 +196,6 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     ).filter("id is not null")
     blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     texts = texts.withColumn("block", range_of_ids(texts, "id", blocks))
-    grams = texts.select("text", "held_out", "block").mapInArrow(count_grams, GRAMS)
-    words = grams.filter(~F.col("pair") & (F.col("number") > 0) & (F.col("gram") != F.lit(int(START.view(np.int64)))))
-    totals = words.groupBy("gram").agg(F.sum("number").alias("number")).agg(F.coalesce(F.sum("number"), F.lit(0)), F.count("*"), F.count_if(F.col("number") == 1)).first()
-    total = F.sum("number").over(Window.partitionBy("gram"))
-    known = grams.withColumn("number", total).filter(F.col("number") >= F.when(F.col("pair"), LEAST_PAIRS).otherwise(1)).select("block", "gram", "number")
-    counted = texts.withColumns({name: F.lit(n).cast("long") for name, n in zip(("tokens", "kinds", "single"), totals)})
-    return counted.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score_block, SCORES)
+    grams = texts.select("text", "held_out", "block").mapInArrow(count_grams(blocks), GRAMS)
+    totals = grams.groupBy("part").applyInArrow(total_grams(blocks), TOTALS)
+    return texts.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score_block, SCORES)
