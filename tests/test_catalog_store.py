@@ -48,12 +48,14 @@ def test_load_matches_single_pass_and_rerun_adds_nothing(spark, responses, clean
     assert len(ids_before) == clean.table("moves").count()
 
 
-def test_two_halves_equal_one_load(spark, responses, clean, tmp_path):
+@pytest.mark.parametrize("share", [0.2, 0.5, 0.8])
+def test_loading_up_to_a_day_and_then_the_rest_equals_one_load(spark, responses, clean, tmp_path, share):
     store = catalog_store.CatalogStore(spark, str(tmp_path))
     days = sorted(r[0] for r in responses.select("ingest_date").distinct().collect())
-    store.load(responses.filter(F.col("ingest_date") < F.lit(days[len(days) // 2])), "first")
+    earlier = F.col("ingest_date") < F.lit(days[int(len(days) * share)])
+    store.load(responses.filter(earlier), "first")
     first_ids = {r["name"]: r["id"] for r in store.table("types").collect()}
-    store.load(responses, "second")
+    store.load(responses.filter(~earlier), "second")
     assert snapshot(store) == snapshot(clean)
     later_ids = {r["name"]: r["id"] for r in store.table("types").collect()}
     assert all(later_ids[n] == i for n, i in first_ids.items())

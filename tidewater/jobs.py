@@ -5,6 +5,7 @@ session's shared work folder (``spark.checkpoint.dir``)."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from tidewater.sources import raw_zone, rest, writes
 from tidewater.sources.tables import SCHEMAS, read_table, table_path
 from tidewater.streaming import collect, sessions
 
+log = logging.getLogger(__name__)
+
 
 def _sales_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "shop_transactions"), read_table(spark, root, "product_catalog")
@@ -309,6 +312,7 @@ def _loaded_store(spark: SparkSession, root: str, job: str) -> catalog_store.Cat
 
 
 def catalog_extract_load(spark: SparkSession, root: str) -> DataFrame:
+    catalog_store.require_listing(read_table(spark, root, "api_responses"))
     return _loaded_store(spark, root, "catalog_extract_load").row_counts()
 
 
@@ -321,7 +325,10 @@ def skip_loaded_entities(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_load_summary(spark: SparkSession, root: str) -> DataFrame:
     summary = catalog_store.catalog_load_summary(read_table(spark, root, "api_responses"))
-    return staging.write_table(spark, summary, f"{run_dir(spark, 'catalog_load_summary')}/summary")
+    written = staging.write_table(spark, summary, f"{run_dir(spark, 'catalog_load_summary')}/summary")
+    for row in written.collect():
+        log.info("catalog load: %s %d documents of %d entities", *row)
+    return written
 
 
 def catalog_constraint_check(spark: SparkSession, root: str) -> DataFrame:

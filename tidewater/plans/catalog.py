@@ -55,6 +55,12 @@ STATS_SCHEMA = T.StructType([
     T.StructField("entity_id", T.LongType()), T.StructField("stat_name", T.StringType()),
     T.StructField("base_stat", T.IntegerType()), T.StructField("effort", T.IntegerType()),
 ])
+#: Root rows as stored: with the species url instead of the generation, which species responses decide.
+ENTITY_FACTS_SCHEMA = T.StructType([*ENTITIES_SCHEMA.fields[:-1], T.StructField("species_url", T.StringType())])
+SPECIES_SCHEMA = T.StructType([
+    T.StructField("species_url", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("generation", T.StringType()),
+])
 REJECTS_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
     T.StructField("entity_id", T.LongType()), T.StructField("reason", T.StringType()),
@@ -170,16 +176,17 @@ def select_documents(responses: DataFrame, stored_ids: DataFrame | None = None)
 
 
 def species_documents(responses: DataFrame) -> DataFrame:
-    """Earliest successful species response per url (``species_url``, ``body``)."""
+    """Earliest successful species response per url (``species_url``, ``fetched_at``, ``body``)."""
     ok = responses.filter((F.col("endpoint") == "species") & (F.col("status") == 200) & F.col("body").isNotNull())
-    return ok.groupBy(F.col("url").alias("species_url")).agg(F.min_by("body", "fetched_at").alias("body"))
+    return ok.groupBy(F.col("url").alias("species_url")).agg(
+        F.min("fetched_at").alias("fetched_at"), F.min_by("body", "fetched_at").alias("body"))
 
 
 def species_generations(responses: DataFrame) -> DataFrame:
     """Generation name of every fetched species url (earliest successful response); NULL when its
     body does not parse or has no generation name. One row per species url."""
-    docs = species_documents(responses).select("species_url", F.expr("try_parse_json(body)").alias("_s"))
-    return docs.select("species_url", F.expr(string_at("_s", "$.generation.name")).alias("generation"))
+    docs = species_documents(responses).select("species_url", "fetched_at", F.expr("try_parse_json(body)").alias("_s"))
+    return docs.select("species_url", "fetched_at", F.expr(string_at("_s", "$.generation.name")).alias("generation"))
 
 
 def species_generation_lookup(loaded: DataFrame, responses: DataFrame) -> DataFrame:
@@ -191,19 +198,20 @@ def species_generation_lookup(loaded: DataFrame, responses: DataFrame) -> DataFr
                          F.coalesce("generation", F.lit(UNKNOWN_GENERATION)).alias("generation"))
 
 
-def entity_rows(loaded: DataFrame, generations: DataFrame) -> DataFrame:
-    """Root rows: scalar fields of each loading document and its species' generation.
-
-    ``generations`` covers every fetched species url, so the documents are read once here.
-    """
-    base = loaded.select(
+def entity_facts(loaded: DataFrame) -> DataFrame:
+    """Root rows: scalar fields of each loading document and the url of its species. A number as name counts as text."""
+    return loaded.select(
         F.col("entity_id").alias("id"),
-        F.expr(string_at("_v", "$.name")).alias("name"),
+        F.expr("try_variant_get(_v, '$.name', 'string')").alias("name"),
         F.expr(int_at("_v", "$.base_experience")).alias("base_experience"),
         F.expr(int_at("_v", "$.height")).alias("height"),
         F.expr(int_at("_v", "$.weight")).alias("weight"),
         F.expr(string_at("_v", "$.species.url")).alias("species_url"))
-    return base.join(generations.select("species_url", "generation"), "species_url", "left").select(
+
+
+def with_generations(facts: DataFrame, generations: DataFrame) -> DataFrame:
+    """Root rows with the generation of their species; ``generations`` has one row per fetched species url."""
+    return facts.join(generations.select("species_url", "generation"), "species_url", "left").select(
         "id", "name", "base_experience", "height", "weight",
         F.coalesce("generation", F.lit(UNKNOWN_GENERATION)).alias("generation"))
 
@@ -279,6 +287,8 @@ class CatalogTables:
     stats: DataFrame
     rejected: DataFrame
     lookup: DataFrame
+    facts: DataFrame | None = None        # entities with the species url instead of the generation
+    generations: DataFrame | None = None  # species_url, fetched_at, generation
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -302,7 +312,8 @@ def build_tables(responses: DataFrame, stored: dict[str, DataFrame] | None = Non
     sel = select_documents(responses, stored.get("entities"))
     loaded = sel.loaded if materialize is None else materialize(sel.loaded)
     lookup = species_generation_lookup(loaded, responses)
-    entities = entity_rows(loaded, species_generations(responses))
+    facts, generations = entity_facts(loaded), species_generations(responses)
+    entities = with_generations(facts, generations)
 
     t_links, a_links = type_links(loaded), ability_links(loaded)
     dims = {}
@@ -323,7 +334,7 @@ def build_tables(responses: DataFrame, stored: dict[str, DataFrame] | None = Non
     entity_moves = resolve(move_rows(loaded), "moves", "move_name", "move_id").select(
         "row_id", "entity_id", "move_id", "move_name", "learn_method", "level_learned_at", "version_group")
     return CatalogTables(entities, dims["types"], entity_types, dims["abilities"], entity_abilities,
-                         dims["moves"], entity_moves, stat_rows(loaded), sel.rejected, lookup)
+                         dims["moves"], entity_moves, stat_rows(loaded), sel.rejected, lookup, facts, generations)
 
 
 def written_tables(spark, tables: CatalogTables, out_dir: str) -> CatalogTables:

@@ -5,6 +5,9 @@ Parquet has no multi-table transaction, so each load writes every table's new ro
 ``<store>/_commits/``. Readers see only committed attempts, so a load that stops half-way leaves
 nothing visible, and rerunning it (a new attempt) equals a clean run. Ids already stored are skipped
 before validation; dimension ids, once written, never change. One writer at a time is assumed.
+
+Species may land after the entities that cite them. So entities are stored with their species url, the
+species' generations in a table of their own, and the two are joined when entities are read.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from tidewater.plans.catalog import REJECTS_SCHEMA, TABLE_ORDER, TABLE_SCHEMAS, build_tables, select_documents
+from tidewater.plans.catalog import (ENTITY_FACTS_SCHEMA, REJECTS_SCHEMA, SPECIES_SCHEMA, TABLE_ORDER, TABLE_SCHEMAS,
+                                     build_tables, select_documents, with_generations)
 from tidewater.operators.once import with_computed
 from tidewater.operators.surrogate import id_collisions
 from tidewater.plans.reports import table_row_counts
@@ -27,6 +31,9 @@ from tidewater.sources.writes import run_concurrently
 
 log = logging.getLogger(__name__)
 
+STORED_SCHEMAS = TABLE_SCHEMAS | {
+    "entities": ENTITY_FACTS_SCHEMA, "species": SPECIES_SCHEMA, "rejected_documents": REJECTS_SCHEMA,
+}
 COMMIT_SCHEMA = T.StructType([
     T.StructField("batch", T.StringType()), T.StructField("attempt", T.StringType()),
     T.StructField("loaded", T.LongType()), T.StructField("rejected", T.LongType()),
@@ -58,22 +65,26 @@ class CatalogStore:
             return []
         return sorted((r["batch"], r["attempt"]) for r in rows)
 
-    def _read(self, table: str, schema: T.StructType, commits: list[tuple[str, str]]) -> DataFrame:
+    def _read(self, table: str, commits: list[tuple[str, str]]) -> DataFrame:
+        """Committed rows as stored."""
         paths = [f"{self.path}/{table}/batch={b}/attempt={a}" for b, a in commits]
         if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+            return self.spark.createDataFrame([], STORED_SCHEMAS[table])
+        return self.spark.read.schema(STORED_SCHEMAS[table]).parquet(*paths)
 
     def table(self, name: str) -> DataFrame:
         """Committed rows of one of the eight tables."""
-        return self._read(name, TABLE_SCHEMAS[name], self.commits())
+        return self.tables()[name]
 
     def tables(self) -> dict[str, DataFrame]:
         commits = self.commits()
-        return {n: self._read(n, TABLE_SCHEMAS[n], commits) for n in TABLE_ORDER}
+        stored = {n: self._read(n, commits) for n in TABLE_ORDER}
+        earliest = F.min_by(F.struct("generation"), "fetched_at").alias("first")
+        species = self._read("species", commits).groupBy("species_url").agg(earliest).select("species_url", "first.generation")
+        return stored | {"entities": with_generations(stored["entities"], species)}
 
     def rejects(self) -> DataFrame:
-        return self._read("rejected_documents", REJECTS_SCHEMA, self.commits())
+        return self._read("rejected_documents", self.commits())
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -84,13 +95,12 @@ class CatalogStore:
         if self.exists():
             return
         attempt = uuid.uuid4().hex
-        schemas = dict(TABLE_SCHEMAS, rejected_documents=REJECTS_SCHEMA)
 
         def create(name: str):
-            return lambda: self.spark.createDataFrame([], schemas[name]).write.mode("overwrite") \
+            return lambda: self.spark.createDataFrame([], STORED_SCHEMAS[name]).write.mode("overwrite") \
                 .parquet(f"{self.path}/{name}/batch=setup/attempt={attempt}")
 
-        run_concurrently({name: create(name) for name in schemas})
+        run_concurrently({name: create(name) for name in STORED_SCHEMAS})
         self._commit("setup", attempt, 0, 0)
 
     def _commit(self, batch: str, attempt: str, loaded: int, rejected: int) -> None:
@@ -107,7 +117,8 @@ class CatalogStore:
         if any(b == batch for b, _ in self.commits()):
             log.info("catalog load: batch %s already committed, nothing to do", batch)
             return LoadResult(batch, None, 0, 0, True)
-        stored = self.tables()
+        commits = self.commits()
+        stored = {n: self._read(n, commits) for n in TABLE_ORDER}
         attempt = uuid.uuid4().hex
         work = f"{self.path}/_work/batch={batch}/attempt={attempt}"
 
@@ -117,22 +128,24 @@ class CatalogStore:
 
         built = build_tables(responses, stored, materialize)
         new_rows = {
-            "entities": built.entities, "entity_types": built.entity_types,
+            "entities": built.facts, "entity_types": built.entity_types,
             "entity_abilities": built.entity_abilities, "entity_moves": built.entity_moves, "stats": built.stats,
         }
         for dim in ("types", "abilities", "moves"):
             new_rows[dim] = built.table(dim).join(stored[dim].select("name"), "name", "left_anti")
         known_rejects = self.rejects().select("url", "fetched_at", "reason")
         new_rows["rejected_documents"] = built.rejected.join(known_rejects, ["url", "fetched_at", "reason"], "left_anti")
-        schemas = dict(TABLE_SCHEMAS, rejected_documents=REJECTS_SCHEMA)
+        known = self._read("species", commits).select(F.col("species_url").alias("_url"), F.col("fetched_at").alias("_at"))
+        new_rows["species"] = built.generations.join(
+            known, (F.col("species_url") == F.col("_url")) & (F.col("fetched_at") >= F.col("_at")), "left_anti")
 
         def write(name: str):
-            return lambda: new_rows[name].select(*schemas[name].fieldNames()).write.mode("overwrite") \
+            return lambda: new_rows[name].select(*STORED_SCHEMAS[name].fieldNames()).write.mode("overwrite") \
                 .parquet(f"{self.path}/{name}/batch={batch}/attempt={attempt}")
 
-        run_concurrently({name: write(name) for name in schemas})
+        run_concurrently({name: write(name) for name in STORED_SCHEMAS})
         base = f"{self.path}/{{}}/batch={batch}/attempt={attempt}"
-        loaded = self.spark.read.schema(TABLE_SCHEMAS["entities"]).parquet(base.format("entities")).count()
+        loaded = self.spark.read.schema(ENTITY_FACTS_SCHEMA).parquet(base.format("entities")).count()
         rejected = self.spark.read.schema(REJECTS_SCHEMA).parquet(base.format("rejected_documents")).count()
         merged = reduce(DataFrame.unionByName, [
             stored[dim].unionByName(self.spark.read.schema(TABLE_SCHEMAS[dim]).parquet(base.format(dim)))
@@ -144,17 +157,16 @@ class CatalogStore:
         if fail_before_commit:
             raise RuntimeError(f"load of batch {batch} stopped before commit")
         self._commit(batch, attempt, loaded, rejected)
-        log.info("catalog load: batch %s loaded %d entities, rejected %d documents", batch, loaded, rejected)
+        answered = F.coalesce((F.col("status") == 200) & F.col("body").isNotNull(), F.lit(False))
+        fetched, failed = responses.filter(F.col("endpoint") == "entity").agg(F.count_if(answered), F.count_if(~answered)).first()
+        log.info("catalog load: batch %s loaded %d, skipped %d, rejected %d, failed %d documents",
+                 batch, loaded, fetched - loaded - rejected, rejected, failed)
         return LoadResult(batch, attempt, loaded, rejected, False)
 
     def row_counts(self) -> DataFrame:
         return table_row_counts(self.tables())
 
 
-def stored_entity_ids(store: CatalogStore) -> DataFrame:
-    return store.table("entities").select("id")
-
-
 # ---------------------------------------------------------------- summaries and checks
 
 _URL_ID = r"/creature/(\d+)/?$"
@@ -192,15 +204,20 @@ def failed_listing_pages(responses: DataFrame) -> DataFrame:
     return pages.join(listing_pages(responses), F.col("url") == F.col("page_url"), "left_anti")
 
 
+def require_listing(responses: DataFrame) -> None:
+    """Fail when a listing page was never read, as a listing with a hole is unusable."""
+    bad = failed_listing_pages(responses).limit(1).collect()
+    if bad:
+        raise RuntimeError(f"listing page never succeeded: {bad[0]['url']}")
+
+
 def rest_page_listing(responses: DataFrame, check: bool = True) -> DataFrame:
     """One row per listed entity: page offset, 1-based position, name, url and the advertised count.
 
-    Fails when a listing page url has only failed responses, as a listing with a hole is unusable.
+    Unless ``check`` is off, fails when a listing page url has only failed responses.
     """
     if check:
-        bad = failed_listing_pages(responses).limit(1).collect()
-        if bad:
-            raise RuntimeError(f"listing page never succeeded: {bad[0]['url']}")
+        require_listing(responses)
     pages = listing_pages(responses)
     return pages.select("page_offset", "count_advertised", F.posexplode("results").alias("_pos", "_r")).select(
         "page_offset", (F.col("_pos") + 1).cast("int").alias("position"), F.col("_r.name").alias("name"),
@@ -299,14 +316,12 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     for name, spec in TABLE_SETUP.items():
         df = tables[name]
         key = spec["key"]
-        for c in spec["not_null"]:
-            parts.append(df.filter(F.col(c).isNull()).select(
-                F.lit(name).alias("table_name"), F.lit("not_null").alias("rule"), F.lit(c).alias("column_name"),
-                _key_text(key).alias("key_value")))
-        for c, limit in spec["max_length"].items():
-            parts.append(df.filter(F.length(c) > limit).select(
-                F.lit(name).alias("table_name"), F.lit("max_length").alias("rule"), F.lit(c).alias("column_name"),
-                F.col(c).alias("key_value")))
+        rules = [(F.col(c).isNull(), "not_null", c, _key_text(key)) for c in spec["not_null"]]
+        rules += [(F.length(c) > limit, "max_length", c, F.col(c)) for c, limit in spec["max_length"].items()]
+        broken = F.array_compact(F.array(*(
+            F.when(is_broken, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"), value.alias("key_value")))
+            for is_broken, rule, c, value in rules)))
+        parts.append(df.select(F.lit(name).alias("table_name"), F.explode(broken).alias("_b")).select("table_name", "_b.*"))
         for cols in [key] + [[u] for u in spec.get("unique", [])]:
             present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
             dup = df.filter(present).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
