@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.plans import analytics, catalog, catalog_store, layers, reports, sales, staging
+from tidewater.plans import analytics, catalog, catalog_store, layers, marketing, reports, sales, staging
 from tidewater.session import run_dir
 from tidewater.sources import raw_zone, rest, writes
 from tidewater.sources.tables import SCHEMAS, read_table, table_path
@@ -441,6 +441,23 @@ def rest_document_fetch(spark: SparkSession, root: str) -> DataFrame:
     return rest.fetch_documents(missing, "url")
 
 
+# ---------------------------------------------------------------- marketing
+
+def repeat_purchase_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return marketing.repeat_purchase_intervals(staging.stg_transactions(read_table(spark, root, "shop_transactions")))
+
+
+def revenue_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    sales = staging.stg_transactions(read_table(spark, root, "shop_transactions"))
+    return marketing.revenue_by_channel(sales, _keep(spark, "revenue_by_channel")(staging.unique_events(read_table(spark, root, "nav_log_lines"))))
+
+
+def sales_vs_list_price(spark: SparkSession, root: str) -> DataFrame:
+    # Written first, the price periods let Spark split the best sellers' partitions of the join.
+    periods = _keep(spark, "sales_vs_list_price")(marketing.list_price_periods(staging.drop_prices(read_table(spark, root, "product_feed"))))
+    return marketing.sales_vs_list_price(_fct(spark, root), periods)
+
+
 # ---------------------------------------------------------------- further reports
 
 def product_price_history(spark: SparkSession, root: str) -> DataFrame:

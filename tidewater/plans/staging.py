@@ -285,6 +285,13 @@ def write_table(spark: SparkSession, df: DataFrame, path: str, schema: T.StructT
     return reader.parquet(path)
 
 
+def drop_prices(feed: DataFrame) -> DataFrame:
+    """One readable list price for each SKU and drop day; rows of one SKU and day are copies."""
+    return (normalise_products(feed).groupBy("sku", "ingest_date")
+            .agg(F.first("list_price", ignorenulls=True).alias("list_price"))
+            .filter("list_price is not null"))
+
+
 def product_price_history(feed: DataFrame) -> DataFrame:
     """Every change of a SKU's list price between consecutive drops.
 
@@ -295,9 +302,7 @@ def product_price_history(feed: DataFrame) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    prices = (normalise_products(feed).groupBy("sku", "ingest_date")
-              .agg(F.first("list_price", ignorenulls=True).alias("list_price"))
-              .filter("list_price is not null"))
+    prices = drop_prices(feed)
     w = Window.partitionBy("sku").orderBy("ingest_date")
     with_prev = prices.withColumn("previous_price", F.lag("list_price").over(w))
     changed = with_prev.filter(F.col("list_price") != F.col("previous_price"))
