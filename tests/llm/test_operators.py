@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from tidewater.llm import licenses, mixing, passages, quality, shingles, substrings, tokens
+from tidewater.llm import language_model, licenses, mixing, passages, quality, shingles, substrings, tokens
 
 random.seed(5)
 WORDS = [f"w{k}" for k in range(400)]
@@ -70,11 +72,26 @@ def test_near_duplicates_are_grouped(docs):
     assert found == {k: {1: 0, 2: 0, 4: 3, 7: 6}.get(k, k) for k in range(len(TEXTS))}
 
 
+def test_texts_are_scored_by_the_counts_of_the_others(docs):
+    sequences = [[*words((t or "").replace("W", "w")), None] for t in TEXTS]
+    known = Counter(w for k, s in enumerate(sequences) if k % 3 for w in s)
+    total, whole = known.total(), known.total() + 0.5 * (len(known) + 1)
+    found = {r.id: r for r in language_model.score_texts(docs.withColumn("held_out", docs.doc_id % 3 == 0)).collect()}
+    assert len(found) == len(TEXTS)
+    for k, sequence in enumerate(sequences):
+        row = found[k]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(sequence), sum(w in known for w in sequence), total)
+        assert row.base_score == pytest.approx(sum(math.log10((known[w] + 0.5) / whole) for w in sequence))
+        assert row.score <= 0
+    assert found[1].score > found[1].base_score
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert passages.drop_repeated_passages(empty).count() == 0
     assert quality.rate_documents(empty).count() == 0
     assert licenses.find_licenses(empty).count() == 0
+    assert language_model.score_texts(empty.selectExpr("*", "true as held_out")).count() == 0
 
 
 def test_quality_counts_repeated_words(spark):
