@@ -86,6 +86,26 @@ def test_texts_are_scored_by_the_counts_of_the_others(docs):
     assert found[1].score > found[1].base_score
 
 
+def test_scores_use_word_pairs_seen_once(spark):
+    texts = ["a b c a b", "b c d", "a b", "c a x", "d e", "e f"]
+    held = [False, False, False, True, False, True]
+    rows = spark.createDataFrame(list(zip(range(6), texts, held)), "doc_id long, text string, held_out boolean")
+    learned = [["<", *t.split(), ">"] for t, h in zip(texts, held) if not h]
+    known, pairs = Counter(w for s in learned for w in s), Counter(p for s in learned for p in zip(s, s[1:]))
+    total = known.total() - known["<"]
+    kinds = [n for w, n in known.items() if w != "<"]
+    unknown = (kinds.count(1) + 0.5) / (total + 1)
+
+    def step(before, word):
+        alone = (1 - unknown) * known[word] / total if known[word] else unknown
+        return math.log10(0.2 * pairs[before, word] / known[before] + 0.8 * alone if known[before] else alone)
+
+    found = {r.id: r.score for r in language_model.score_texts(rows).collect()}
+    for k, text in enumerate(texts):
+        sequence = ["<", *text.split(), ">"]
+        assert found[k] == pytest.approx(sum(map(step, sequence, sequence[1:])))
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert passages.drop_repeated_passages(empty).count() == 0

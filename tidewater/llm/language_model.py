@@ -1,8 +1,9 @@
 """Log-probabilities of texts under a smoothed word-pair model of a corpus, as a weighted backoff automaton.
 
 The model grows with the corpus, so it is never sent whole to a task. Documents are dealt into blocks; Spark
-adds up the n-grams of all blocks by name and returns to each block the totals of its own, and each block scores its
-texts with the part of the automaton that they can reach. A state is the last word. It has an arc for each known successor, and a
+adds up the n-grams of all blocks by name and returns to each block the totals of its own, without the names, which
+the block finds again in its texts. It scores them with the part of the automaton that they can reach. A state is the
+last word. It has an arc for each known successor, and a
 failure arc to the state without context, which knows every word.
 """
 
@@ -21,13 +22,11 @@ from tidewater.llm.ranges import range_of_ids
 START, END = np.uint64(0x5BF0363546A1C0DE), np.uint64(0x1F3D5B79A2C4E6F8)
 #: Share of the probability that goes by the word before, where that word is known.
 CONTEXT_WEIGHT = 0.2
-#: Word pairs need this many occurrences to become arcs.
-LEAST_PAIRS = 2
 #: Bytes of text whose n-grams a task counts together before it sends them on.
 COUNTED_BYTES = 1 << 24
 
 GRAMS = "part int, block int, grams binary, numbers binary"
-TOTALS = "block int, grams binary, numbers binary, tokens long, kinds long, single long"
+TOTALS = "block int, part int, numbers binary, tokens long, kinds long, single long"
 SCORES = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -47,19 +46,41 @@ def pairs_of(flat: np.ndarray) -> np.ndarray:
 
 
 def packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
-    """Pieces of ``values`` from each edge to the next, as binary values."""
-    offsets = (edges * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+    """Pieces of ``values`` from each edge to the next, as binary values.
+
+    A piece holds the first bytes of all its values, then the second ones and so on: those of sorted or small values
+    repeat and take little room once compressed.
+    """
+    bytes_of = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
+    return pa.array([bytes_of[a:b].T.tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())
 
 
 def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.concatenate([np.zeros(0, dtype=np.uint8), *(rolling.flat_bytes(c)[0] for c in column.chunks)]).view(kind)
+    size = np.dtype(kind).itemsize
+    pieces = [np.frombuffer(piece, dtype=np.uint8).reshape(size, -1).T for piece in column.to_pylist()]
+    return np.concatenate([np.zeros((0, size), dtype=np.uint8), *pieces]).reshape(-1).view(kind)
 
 
 def first_of_equals(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
 
 
+def grams_of(texts: pa.Array, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Names of the words and word pairs of ``texts`` in order, and how often those that aren't held out have each."""
+    found = []
+    for at, part in rolling.slices(texts):
+        flat, begins = sequences(part)
+        learned = np.repeat(~held[at : at + len(part)], np.diff(begins))
+        inner = np.ones(len(flat), dtype=bool)
+        inner[begins[:-1]] = False
+        found += [(flat, learned), (pairs_of(flat)[inner[1:]], learned[1:][inner[1:]])]
+    grams, learned = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(grams)
+    grams, learned = grams[order], learned[order]
+    starts = first_of_equals(grams)
+    return grams[starts], np.add.reduceat(learned, starts, dtype=np.int32)
+
+
 def count_grams(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Task that counts words and word pairs of each block, and deals them into parts of the range of names.
 
@@ -73,18 +94,7 @@ def count_grams(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 blocks = batch.column("block").slice(begin, len(most)).to_numpy()
                 for block in np.unique(blocks):
                     rows = np.flatnonzero(blocks == block)
-                    found = []
-                    for at, texts in rolling.slices(most.take(pa.array(rows))):
-                        flat, begins = sequences(texts)
-                        learned = np.repeat(~held[rows[at : at + len(texts)]], np.diff(begins))
-                        inner = np.ones(len(flat), dtype=bool)
-                        inner[begins[:-1]] = False
-                        found += [(flat, learned), (pairs_of(flat)[inner[1:]], learned[1:][inner[1:]])]
-                    grams, learned = (np.concatenate(x) for x in zip(*found))
-                    order = np.argsort(grams)
-                    grams, learned = grams[order], learned[order]
-                    starts = first_of_equals(grams)
-                    grams, numbers = grams[starts], np.add.reduceat(learned, starts, dtype=np.int32)
+                    grams, numbers = grams_of(most.take(pa.array(rows)), held[rows])
                     part = (((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int32)
                     heads = first_of_equals(part)
                     edges = np.append(heads, len(part))
@@ -97,8 +107,9 @@ def count_grams(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
 
 def total_grams(blocks: int) -> Callable[[pa.Table], pa.Table]:
-    """Function of one part's grams that returns to each block its own ones with their numbers in the corpus.
+    """Function of one part's grams that returns to each block the numbers that its own ones have in the corpus.
 
+    They are in the order of the grams' names.
     Every block also gets the part's share of all tokens, distinct tokens and tokens seen once, so that the shares
     add up to those of the corpus.
     """
@@ -114,15 +125,14 @@ def total_grams(blocks: int) -> Callable[[pa.Table], pa.Table]:
         words = totals[(grams[starts] & np.uint64(1) == 0) & (grams[starts] != START)]
         shares = [int(words.sum()), int(np.count_nonzero(words)), int(np.count_nonzero(words == 1))]
         totals = np.repeat(totals, np.diff(np.append(starts, len(grams))))
-        wanted = totals >= np.where(grams & np.uint64(1), LEAST_PAIRS, 1)
-        wanted[1:] &= (grams[1:] != grams[:-1]) | (block[1:] != block[:-1])
-        grams, totals, block = grams[wanted], totals[wanted], block[wanted]
+        firsts = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]) | (block[1:] != block[:-1])))
+        totals, block = totals[firsts], block[firsts]
         order = np.argsort(block, kind="stable")
         edges = np.searchsorted(block[order], np.arange(blocks + 1))
         return pa.table(
-            [pa.array(np.arange(blocks, dtype=np.int32)), packed(grams[order], edges), packed(totals[order], edges)]
+            [pa.array(np.arange(blocks, dtype=np.int32)), pa.array(np.full(blocks, part.column("part")[0].as_py(), np.int32)), packed(totals[order], edges)]
             + [pa.array(np.full(blocks, share)) for share in shares],
-            names=["block", "grams", "numbers", "tokens", "kinds", "single"],
+            names=["block", "part", "numbers", "tokens", "kinds", "single"],
         )
 
     return total
@@ -132,8 +142,7 @@ class BackoffAutomaton:
     """The part of the model that some texts need: sorted names of words and word pairs with their counts."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, tokens: int, kinds: int, single: int) -> None:
-        order = np.argsort(grams)
-        self.grams, self.counts = np.append(grams[order], np.uint64(2**64 - 1)), np.append(counts[order], 0)
+        self.grams, self.counts = np.append(grams, np.uint64(2**64 - 1)), np.append(counts, 0)
         self.tokens, self.whole = max(tokens, 1), tokens + 0.5 * (kinds + 1)
         # As likely as words were new in the corpus itself (Good and Turing).
         self.unknown = (single + 0.5) / (tokens + 1) if tokens else 1.0
@@ -162,7 +171,17 @@ def score_block(texts: pa.Table, grams: pa.Table) -> pa.Table:
     out = []
     if len(texts):
         corpus = [int(grams.column(c).to_numpy().sum()) for c in ("tokens", "kinds", "single")]
-        model = BackoffAutomaton(unpacked(grams.column("grams"), np.uint64), unpacked(grams.column("numbers"), np.int64), *corpus)
+        found = []
+        for batch in texts.to_batches():
+            for _, part in rolling.slices(batch.column("text")):
+                found.append(grams_of(part, np.zeros(len(part), dtype=bool))[0])
+        names = np.concatenate(found)
+        names.sort()
+        names = names[first_of_equals(names)]
+        totals = unpacked(grams.sort_by("part").column("numbers"), np.int64)
+        if len(names) != len(totals):
+            raise ValueError("the texts changed while they were counted")
+        model = BackoffAutomaton(names, totals, *corpus)
         for batch in texts.to_batches():
             for begin, part in rolling.slices(batch.column("text")):
                 flat, begins = sequences(part)
