@@ -114,6 +114,28 @@ def test_empty_tables_give_empty_results(spark):
     assert language_model.score_texts(empty.selectExpr("*", "true as held_out")).count() == 0
 
 
+def test_notices_are_found_inside_longer_pieces(spark):
+    header = """# Copyright 2019 The Authors
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License."""
+    texts = ["The tool was written in 2019 by the team. Released under the MIT License.", header, "Prose.\nReleased under the MIT License.\nMore prose.", "No notice here.", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.licenses and [tuple(x) for x in r.licenses] for r in licenses.find_licenses(rows).collect()}
+    mit = [("MIT", 1.0, "Released under the MIT License.")]
+    assert (found[0], found[2], found[3], found[4], found[5]) == (mit, mit, [], [], None)
+    assert [x[:2] for x in found[1]] == [("Apache-2.0", 1.0)]
+
+
 def test_quality_counts_repeated_words(spark):
     rows = [(1, "a b c a b c x", "h", 0, 0), (2, None, None, 0, 0), (3, "x y z\nx y z\n#", "h", 0, 0)]
     found = {r.doc_id: r for r in quality.rate_documents(spark.createDataFrame(rows, SCHEMA)).collect()}

@@ -1,12 +1,15 @@
-"""Licence scan: lines and paragraphs compared with licence notices by Dice's coefficient over word pairs.
+"""Licence scan: pieces of text compared with licence notices by Dice's coefficient over word pairs.
 
-Only built-in column expressions run in tasks. The templates are a small fixed table; a template is compared
-with a piece of text only if their sizes allow the wanted similarity.
+Only built-in column expressions run in tasks. Each notice has some rare word pairs, so many that no piece of text can
+be similar enough without one of them. Texts with none are done at once. In the others, lines, paragraphs and windows
+of the notice's length around its rare pairs are compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.quality import bind
@@ -34,13 +37,18 @@ TEMPLATES = [
 LEAST_SIMILARITY = 0.8
 
 
+MATCHES = "array<struct<unlike: double, order: int, license: string, piece: string>>"
+#: A word with what follows up to the next one.
+WORD = r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"
+
+
 def word_pairs(text: Column) -> Column:
-    """Hashes of the distinct pairs of neighbouring words, in lower case and without punctuation."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    """Hashes of the pairs of neighbouring words in order, in lower case and without punctuation."""
+    words = F.split(F.lower(F.btrim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))), " ")
     return bind(
         words,
         lambda w: F.when(F.size(w) < 2, F.array().cast("array<long>")).otherwise(
-            F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(w) - 2), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1))))
+            F.transform(F.sequence(F.lit(0), F.size(w) - 2), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1)))
         ),
     )
 
@@ -51,36 +59,93 @@ def pieces_of(text: Column) -> Column:
     return F.filter(F.concat(F.split(text, "\n"), paragraphs), lambda piece: F.btrim(piece) != "")
 
 
+def rare_places(text: str, least: float) -> list[int]:
+    """Places of the word pairs with the most letters, one more than a piece of ``least`` similarity can lack."""
+    words = re.findall(r"[^\W_]+", text.lower())
+    first = {pair: place for place, pair in reversed(list(enumerate(zip(words, words[1:]))))}
+    lacking = int(len(first) * (2 - 2 * least) / (2 - least) + 1e-9)
+    return sorted(first.values(), key=lambda k: (-len(words[k] + words[k + 1]), k))[: lacking + 1]
+
+
+def prepared_templates(spark: SparkSession, least: float) -> tuple[Column, Column, Column]:
+    """Constants: the templates, all rare pairs, and for each of these the templates with the places that hold it."""
+    hashed = spark.range(1).select(*(word_pairs(F.lit(text)).alias(f"t{k}") for k, (_, text) in enumerate(TEMPLATES))).first()
+    holders: dict[int, list[Column]] = {}
+    for number, ((_, text), pairs) in enumerate(zip(TEMPLATES, hashed)):
+        for place in rare_places(text, least):
+            holders.setdefault(pairs[place], []).append(F.struct(F.lit(number).alias("template"), F.lit(place).alias("place")))
+    longs = lambda values: F.array(*(F.lit(v).cast("long") for v in values))
+    templates = F.array(
+        *(F.struct(F.lit(name).alias("license"), longs(dict.fromkeys(pairs)).alias("pairs"), F.lit(len(pairs)).alias("length")) for (name, _), pairs in zip(TEMPLATES, hashed))
+    )
+    return templates, longs(holders), F.array(*(F.array(*found) for found in holders.values()))
+
+
 def find_licenses(docs: DataFrame, text_column: str = "text", least: float = LEAST_SIMILARITY) -> DataFrame:
     """``docs`` with license, similarity, and licenses: every notice found with the piece of text it matches.
 
-    A piece goes to its most similar template, the first identifier on a tie. The added columns replace those of
-    the same name; license and similarity are those of the best piece, null without a notice or a text.
+    Where notices overlap, the one with the most word pairs in common counts. A line or paragraph that is similar only as
+    a whole, such as a shortened notice, goes to its most similar template, the first identifier on a tie. The added
+    columns replace those of the same name; license and similarity are those of the best piece, the longest on a tie,
+    and null without a notice or a text.
     """
-    templates = F.array(*(F.struct(F.lit(name).alias("license"), word_pairs(F.lit(text)).alias("pairs")) for name, text in TEMPLATES))
-
-    def compare(piece: Column) -> Column:
+    templates, rare, holders = prepared_templates(docs.sparkSession, least)
+
+    def rate(pairs: Column, template: Column) -> Column:
+        """Pairs in common, and similarity."""
+        common = F.size(F.array_intersect(pairs, template["pairs"]))
+        return F.struct(common.alias("common"), (2.0 * common / (F.size(pairs) + F.size(template["pairs"]))).alias("similarity"))
+
+    def windows(pairs: Column) -> Column:
+        """Similar windows that don't overlap, as places of words."""
+        held = F.filter(F.transform(pairs, lambda h, i: F.struct(F.array_position(rare, h).cast("int").alias("rare"), i.alias("at"))), lambda x: x["rare"] > 0)
+        begins = F.array_distinct(F.flatten(F.transform(
+            held, lambda x: F.transform(F.get(holders, x["rare"] - 1), lambda t: F.struct(t["template"].alias("template"), (x["at"] - t["place"]).alias("begin")))
+        )))
+
+        def window(x: Column) -> Column:
+            template = F.get(templates, x["template"])
+            begin, end = F.greatest(x["begin"], F.lit(0)), F.least(x["begin"] + template["length"], F.size(pairs))
+            return bind(rate(F.array_distinct(F.slice(pairs, begin + 1, end - begin)), template), lambda rated: F.struct(
+                (-rated["common"]).alias("order"), (-rated["similarity"]).alias("unlike"), template["license"].alias("license"), begin.alias("begin"), end.alias("end")
+            ))
+
+        similar = F.array_sort(F.filter(F.transform(begins, window), lambda m: m["unlike"] <= -least))
+        none = F.filter(similar, lambda m: F.lit(False))
+        apart = lambda taken, m: ~F.exists(taken, lambda t: (t["begin"] <= m["end"]) & (m["begin"] <= t["end"]))
+        return F.aggregate(similar, none, lambda taken, m: F.when(apart(taken, m), F.concat(taken, F.array(m))).otherwise(taken))
+
+    def match(unlike: Column, order: Column, license: Column, piece: Column) -> Column:
+        return F.struct(unlike.alias("unlike"), order.alias("order"), license.alias("license"), piece.alias("piece"))
+
+    def whole(piece: Column) -> Column:
+        """The template that a line or paragraph is most similar to."""
         def with_pairs(pairs: Column) -> Column:
             size = F.size(pairs)
-            possible = F.filter("__templates", lambda t: 2 * F.least(size, F.size(t["pairs"])) >= least * (size + F.size(t["pairs"])))
-            rated = F.transform(
-                possible,
-                lambda t: F.struct(
-                    (-2.0 * F.size(F.array_intersect(pairs, t["pairs"])) / (size + F.size(t["pairs"]))).alias("unlike"), t["license"].alias("license")
-                ),
-            )
-            return F.array_min(rated)
-
-        return bind(word_pairs(piece), with_pairs)
-
-    found = F.filter(
-        F.transform(pieces_of(F.col(text_column)), lambda p: bind(compare(p), lambda best: F.struct(best["unlike"].alias("unlike"), best["license"].alias("license"), p.alias("piece")))),
-        lambda m: m["unlike"] <= -least,
-    )
+            possible = F.filter(templates, lambda t: 2 * F.least(size, F.size(t["pairs"])) >= least * (size + F.size(t["pairs"])))
+            return F.array_min(F.transform(possible, lambda t: bind(rate(pairs, t), lambda x: match(-x["similarity"], -x["common"], t["license"], piece))))
+
+        return bind(F.array_distinct(word_pairs(piece)), with_pairs)
+
+    text = F.col(text_column)
+    bare = lambda piece: F.regexp_replace(piece, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+
+    def search(pairs: Column) -> Column:
+        def with_words(words: Column) -> Column:
+            cut = lambda m: F.regexp_replace(F.array_join(F.slice(words, m["begin"] + 1, m["end"] - m["begin"] + 1), ""), r"\s[^\p{L}\p{N}]*$", "")
+            return F.transform(windows(pairs), lambda m: match(m["unlike"], m["order"], m["license"], cut(m)))
+
+        def with_windows(inside: Column) -> Column:
+            lines = F.filter(F.transform(pieces_of(text), whole), lambda m: m["unlike"] <= -least)
+            return F.concat(inside, F.filter(lines, lambda m: ~F.exists(inside, lambda x: m["piece"].contains(x["piece"]) | x["piece"].contains(bare(m["piece"])))))
+
+        return bind(bind(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), with_words), with_windows)
+
+    found = bind(word_pairs(text), lambda pairs: F.when(F.arrays_overlap(pairs, rare), search(pairs)).when(pairs.isNotNull(), F.array().cast(MATCHES)))
     names = ("license", "similarity", "licenses")
     kept = [F.col(c) for c in docs.columns if c not in names]
     best = F.array_min("__found")
-    return docs.withColumn("__templates", templates).withColumn("__found", found).select(
+    return docs.withColumn("__found", found).select(
         *kept, best["license"].alias("license"), (-best["unlike"]).alias("similarity"),
         F.transform("__found", lambda m: F.struct(m["license"].alias("license"), (-m["unlike"]).alias("similarity"), m["piece"].alias("piece"))).alias("licenses"),
     )
