@@ -136,6 +136,36 @@ def test_notices_are_found_inside_longer_pieces(spark):
     assert [x[:2] for x in found[1]] == [("Apache-2.0", 1.0)]
 
 
+def test_related_licenses_are_told_apart(spark):
+    free = "This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    clauses = """
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+    expected = [
+        ("GPL-2.0-or-later", free.format("program", ";", "", ";", "2")),
+        ("GPL-3.0-or-later", free.format("program", ":", "", ",", "3")),
+        ("LGPL-2.1-or-later", free.format("library", ";", "Lesser ", ";", "2.1")),
+        ("LGPL-3.0-or-later", free.format("program", ":", "Lesser ", ",", "3")),
+        ("AGPL-3.0-or-later", free.format("program", ":", "Affero ", ",", "3")),
+        ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+        ("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3."),
+        ("AGPL-3.0-only", "This work is licensed under the GNU Affero General Public License, version 3."),
+        ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+        ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+        ("CC0-1.0", "Licensed under CC0 1.0."),
+        ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+        ("BSD-2-Clause", bsd + clauses),
+        ("BSD-3-Clause", bsd),
+    ]
+    rows = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(expected)], "doc_id long, text string")
+    found = {r.doc_id: r.license for r in licenses.find_licenses(rows).collect()}
+    assert [found[k] for k in range(len(expected))] == [name for name, _ in expected]
+
+
 def test_quality_counts_repeated_words(spark):
     rows = [(1, "a b c a b c x", "h", 0, 0), (2, None, None, 0, 0), (3, "x y z\nx y z\n#", "h", 0, 0)]
     found = {r.doc_id: r for r in quality.rate_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
