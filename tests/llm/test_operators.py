@@ -172,6 +172,18 @@ def test_quality_counts_repeated_words(spark):
     assert [(found[k].n_words, found[k].n_repeat_words, found[k].n_dup_lines, found[k].n_symbols) for k in (1, 2, 3)] == [(7, 6, 0, 0), (0, 0, 0, 0), (7, 6, 1, 1)]
 
 
+def test_lines_of_many_distinct_documents_are_boilerplate(spark):
+    page = lambda k, shared, own: "\n".join([*(f"{shared} {n}" for n in range(10)), *(f"own {k} {n}" for n in range(own))])
+    pages = [("many", page(k, "menu", 10)) for k in range(150)]
+    copied = [("copied", f"banner\nown {k}\nmore {k}") for k in range(120)] + [("copied", "banner\nsame\ntext")] * 200
+    edited = [("edited", "\n".join(f"edit {k}" if n == k % 10 else f"line {n}" for n in range(10))) for k in range(150)]
+    rows = [(k, text, host, 0, 0) for k, (host, text) in enumerate(pages + copied + edited)]
+    found = {r.doc_id: r.clean_text for r in quality.rate_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for k, text, host, *_ in rows:
+        expected = text if host == "edited" else "\n".join(line for line in text.split("\n") if not line.startswith(("menu", "banner")))
+        assert found[k] == expected
+
+
 def test_rates_meet_their_target():
     size, number = np.array([0.0, 3, 10, 400]), np.array([2, 50, 20, 1])
     for target in (30.0, 700.0, 1400.0, 1500.0):

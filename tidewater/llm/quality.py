@@ -18,8 +18,12 @@ SYMBOLS = r"[#*$%&|<>]"
 #: A text needs so many words, with at most this share of them in repeated three-word windows.
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-#: A line is boilerplate if more than so many documents of a host have it that are otherwise unlike.
+#: A line is boilerplate if more than so many distinct documents of a host have it.
 MOST_DOCUMENTS_PER_LINE = 100
+#: Documents are compared by so many of their lines, those with the smallest hashes.
+COMPARED_LINES = 64
+#: Groups in which the documents of one line are compared before the unlike ones of all groups are.
+GROUPS_PER_LINE = 64
 #: A document is depleted if less than this share of its characters is left without boilerplate lines.
 LEAST_LEFT_PERCENT = 30
 
@@ -74,21 +78,42 @@ def lines_of(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda line: F.struct(line_hash(line).alias("line"), F.length(line).alias("size")))
 
 
+def unlike_documents(documents: Column, most: int) -> Column:
+    """Documents of an array that are no copies of an earlier one; no more than ``most`` + 1.
+
+    Copies agree in more than half of their lines. Of long documents only the range of hashes that both samples
+    cover is compared.
+    """
+
+    def copies(a: Column, b: Column) -> Column:
+        within = lambda d: F.filter(d["lines"], lambda line: line <= F.least(a["last"], b["last"]))
+        return 2 * F.size(F.array_intersect(within(a), within(b))) > F.greatest(F.size(within(a)), F.size(within(b)))
+
+    def add(kept: Column, document: Column) -> Column:
+        known = (F.size(kept) > most) | F.exists(kept, lambda k: copies(k, document))
+        return F.when(known, kept).otherwise(F.concat(kept, F.array(document)))
+
+    return F.aggregate(documents, F.filter(documents, lambda d: F.lit(False)), add)
+
+
 def boilerplate_lines(lines: DataFrame, most: int = MOST_DOCUMENTS_PER_LINE) -> DataFrame:
-    """(host, line) of the lines that more than ``most`` unlike documents of a host have.
+    """(host, line) of the lines that more than ``most`` distinct documents of a host have.
 
-    ``lines`` has the columns host and lines. A document is known by the smallest hash of its other lines, so
-    copies count once. Edited copies may differ there; therefore unlike documents must also be more than half of
-    all that have the line.
+    ``lines`` has the columns host and lines. Copies count once, edited ones too: documents are copies if most of
+    their lines agree.
     """
     hashes = F.sort_array(F.array_remove(F.array_distinct(F.col("lines.line")), line_hash(F.lit(""))))
-    each = lines.select("host", hashes.alias("all")).select("host", F.explode("all").alias("line"), "all")
-    other = F.when(F.col("all")[0] == F.col("line"), F.get("all", F.lit(1))).otherwise(F.col("all")[0])
-    unlike = each.groupBy("host", "line", other.alias("document")).agg(F.count("*").alias("documents"))
+    distinct = lines.select("host", hashes.alias("all")).distinct()
+    shared = distinct.select("host", F.explode("all").alias("line")).groupBy("host", "line").count().filter(F.col("count") > most)
+    last = F.when(F.size("all") > COMPARED_LINES, F.get("all", F.lit(COMPARED_LINES - 1))).otherwise(F.lit(2**63 - 1))
+    document = F.struct(F.slice("all", 1, COMPARED_LINES).alias("lines"), last.alias("last"))
+    each = distinct.select("host", document.alias("document"), F.pmod(F.xxhash64("all"), F.lit(GROUPS_PER_LINE)).alias("group"), F.explode("all").alias("line"))
+    found = each.join(shared.select(F.col("host").alias("of"), F.col("line").alias("shared")), F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("shared")), "left_semi")
+    grouped = found.groupBy("host", "line", "group").agg(F.collect_list("document").alias("documents"))
+    unlike = grouped.select("host", "line", unlike_documents(F.col("documents"), most).alias("documents"))
     return (
-        unlike.groupBy("host", "line")
-        .agg(F.count("*").alias("unlike"), F.sum("documents").alias("documents"))
-        .filter((F.col("unlike") > most) & (2 * F.col("unlike") > F.col("documents")))
+        unlike.groupBy("host", "line").agg(F.flatten(F.collect_list("documents")).alias("documents"))
+        .filter(F.size(unlike_documents(F.col("documents"), most)) > most)
         .select("host", "line")
     )
 
