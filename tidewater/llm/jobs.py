@@ -11,8 +11,11 @@ from tidewater.llm import (
     languages,
     licenses,
     mixing,
+    neighbours,
     passages,
     quality,
+    runs,
+    search,
     shingles,
     substrings,
     tokens,
@@ -88,3 +91,35 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     docs = documents(spark, folder, "doc_id", "text").withColumn("held_out", held_out)
     return language_model.score_texts(docs).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return search.rank_documents(documents(spark, folder, "doc_id", "text"), items).withColumnRenamed("id", "doc_id")
+
+
+#: A document counts as good from this score on.
+GOOD = 0.3
+
+
+def neighbour_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document by its labelled neighbours; a fifth of the documents is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = documents(spark, folder, "doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out).withColumnRenamed("quality", "label")
+    scored = neighbours.score_by_neighbours(docs, neighbours.learn_voters(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number and digest of the periodic runs of each document, its most repetitive run, and the digest of its collapsed text."""
+    found = runs.collapse_runs(docs.select("doc_id", "text"))
+    more = "best is null or r.length * best.period > best.length * r.period or (r.length * best.period = best.length * r.period and (r.start, r.period) < (best.start, best.period))"
+    best = F.expr(f"aggregate(runs, cast(null as struct<start: bigint, length: bigint, period: bigint>), (best, r) -> if({more}, r, best))")
+    listed = F.expr(r"array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("(1000 * best.length) div best.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -1,10 +1,15 @@
-"""Written intermediate tables and groups of linked rows."""
+"""Written intermediate tables, columns computed from texts in batches, and groups of linked rows."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tidewater.llm import rolling
 from tidewater.session import run_dir
 
 
@@ -16,6 +21,27 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def add_text_columns(docs: DataFrame, text_column: str, columns: dict[str, str], compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """``docs`` with further ``columns`` (name to type), which replace those of the same name.
+
+    ``compute`` gets the texts of a part of a batch, about 1 MB or one longer text, and returns the columns in order.
+    """
+    kept = [f for f in docs.schema.fields if f.name not in columns]
+    added = [T.StructField(name, T._parse_datatype_string(kind)) for name, kind in columns.items()]
+    names = [f.name for f in [*kept, *added]]
+    # Numbers stand for the names inside, which may hold any character.
+    inner = [T.StructField(str(place), f.dataType) for place, f in enumerate([*kept, *added])]
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, texts in rolling.slices(batch.column("text")):
+                own = [batch.column(place).slice(begin, len(texts)) for place in range(len(kept))]
+                yield pa.RecordBatch.from_arrays([*own, *compute(texts)], names=[f.name for f in inner])
+
+    given = [F.col(f"`{f.name}`").alias(str(place)) for place, f in enumerate(kept)]
+    return docs.select(*given, F.col(text_column).alias("text")).mapInArrow(task, T.StructType(inner)).toDF(*names)
+
+
 def group_links(links: DataFrame) -> DataFrame:
     """(node, group) for all nodes of the undirected ``links`` (a, b); group is the smallest reachable node.
 
