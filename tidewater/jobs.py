@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.plans import analytics, catalog, catalog_store, layers, marketing, reports, sales, staging
+from tidewater.plans import analytics, catalog, catalog_store, daily, layers, marketing, reports, sales, staging
 from tidewater.session import run_dir
 from tidewater.sources import raw_zone, rest, writes
 from tidewater.sources.tables import SCHEMAS, read_table, table_path
@@ -105,13 +105,17 @@ def stg_transactions_rejects(spark: SparkSession, root: str) -> DataFrame:
     return staging.stg_transactions_rejects(read_table(spark, root, "shop_transactions"))
 
 
+def _merged(spark: SparkSession, root: str, job: str, table: str, merge: str, stored: str) -> DataFrame:
+    """A staged table after its rows before ``MERGE_DAY`` and then all later ones were merged into it."""
+    store = daily.DailyLayers(spark, run_dir(spark, job), read_table(spark, root, "category_tree"))
+    rows, day = read_table(spark, root, table), F.col("ingest_date")
+    for part in (day < F.lit(MERGE_DAY), day >= F.lit(MERGE_DAY)):
+        getattr(store, merge)(rows.filter(part))
+    return store.read(stored)
+
+
 def stg_transactions_merge(spark: SparkSession, root: str) -> DataFrame:
-    out = run_dir(spark, "stg_transactions_merge")
-    tx = read_table(spark, root, "shop_transactions")
-    day = F.col("ingest_date")
-    stored = staging.write_table(spark, staging.stg_transactions(tx.filter(day < F.lit(MERGE_DAY))), f"{out}/v1")
-    merged = staging.merge_transactions(stored, tx.filter(day >= F.lit(MERGE_DAY)))
-    return staging.write_table(spark, merged, f"{out}/v2")
+    return _merged(spark, root, "stg_transactions_merge", "shop_transactions", "merge_sales", "stg_transactions")
 
 
 def stg_products(spark: SparkSession, root: str) -> DataFrame:
@@ -120,15 +124,7 @@ def stg_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stg_products_merge(spark: SparkSession, root: str) -> DataFrame:
-    out = run_dir(spark, "stg_products_merge")
-    feed = read_table(spark, root, "product_feed")
-    day = F.col("ingest_date")
-    old = feed.filter(day < F.lit(MERGE_DAY))
-    stored = staging.write_table(spark, staging.stg_products(old), f"{out}/v1/table")
-    versions = staging.write_table(spark, staging.product_versions(old), f"{out}/v1/versions")
-    table, new_versions = staging.merge_products(stored, versions, feed.filter(day >= F.lit(MERGE_DAY)))
-    new_versions.write.mode("overwrite").parquet(f"{out}/v2/versions")
-    return staging.write_table(spark, table, f"{out}/v2/table")
+    return _merged(spark, root, "stg_products_merge", "product_feed", "merge_products", "stg_products")
 
 
 def log_parse_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -433,6 +429,19 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     return layers.row_counts(layers.refresh_dashboards(spark, fct, dim, stg["stg_logs"], f"{out}/dashboards"))
 
 
+#: The nightly run reported by ``daily_layers_run``; all earlier days are applied before it.
+NIGHTLY_DAY = dt.date(2025, 7, 15)
+
+
+def daily_layers_run(spark: SparkSession, root: str) -> DataFrame:
+    """Bring all layers up to date with one day's rows; returns the sales figures that the day restated."""
+    store = daily.DailyLayers(spark, run_dir(spark, "daily_layers_run"), read_table(spark, root, "category_tree"))
+    sources = {source: read_table(spark, root, table) for source, table in raw_zone.RAW_SOURCES.items()}
+    day = F.col("ingest_date")
+    store.apply({source: rows.filter(day < F.lit(NIGHTLY_DAY)) for source, rows in sources.items()})
+    return store.apply({source: rows.filter(day == F.lit(NIGHTLY_DAY)) for source, rows in sources.items()})
+
+
 def rest_document_fetch(spark: SparkSession, root: str) -> DataFrame:
     """Fetch the listed entity documents that were never fetched, from the live API."""
     responses = read_table(spark, root, "api_responses")

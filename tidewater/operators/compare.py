@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from tidewater.operators.replicate import replicate
 
 
-def multiset_difference(left: DataFrame, right: DataFrame, columns: Sequence[str],
-                        left_label: str, right_label: str, side: str = "side") -> DataFrame:
-    """Rows present more often on one side, repeated by the surplus, tagged with their side.
+def net_difference(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct rows that one side holds more often than the other, with ``_net``: above 0 if that is ``left``.
 
-    Both sides are tagged +1/-1, unioned and summed per distinct row (NULL equals NULL, doubles by
-    value). The partial aggregation runs before the shuffle, so repeated rows cost one entry each.
+    Rows count +1 on the left and -1 on the right, summed per distinct row (NULL equals NULL, doubles by value). The
+    partial aggregation runs before the shuffle, so repeated rows cost one entry each.
     """
+    tagged = left.select(*columns, F.lit(1).alias("_w")).unionByName(right.select(*columns, F.lit(-1).alias("_w")))
+    return tagged.groupBy(*columns).agg(F.sum("_w").alias("_net")).filter(F.col("_net") != 0)
+
+
+def multiset_difference(left: DataFrame, right: DataFrame, columns: Sequence[str],
+                        left_label: str, right_label: str, side: str = "side") -> DataFrame:
+    """Rows present more often on one side, repeated by the surplus, tagged with their side."""
     cols = list(columns)
-    tagged = (left.select(*cols, F.lit(1).alias("_w"))
-              .unionByName(right.select(*cols, F.lit(-1).alias("_w"))))
-    net = tagged.groupBy(*cols).agg(F.sum("_w").alias("_net")).filter(F.col("_net") != 0)
-    labelled = net.select(
+    labelled = net_difference(left, right, cols).select(
         F.when(F.col("_net") > 0, F.lit(left_label)).otherwise(F.lit(right_label)).alias(side),
         *cols, F.abs(F.col("_net")).alias("_times"))
     return replicate(labelled, "_times")

@@ -29,10 +29,15 @@ from tidewater.session import run_dir
 HLL_LG_K = 14
 
 
+def product_lookup(stg_products: DataFrame) -> DataFrame:
+    """SKU and category of each product id (the smallest SKU among products sharing the id)."""
+    return first_per_key(stg_products.filter(F.col("product_id").isNotNull()).select("product_id", "sku", "category"),
+                         ["product_id"], [F.col("sku")])
+
+
 def fct_sales(stg_transactions: DataFrame, stg_products: DataFrame) -> DataFrame:
-    """One row per staged sale with its product (smallest SKU among products sharing the id)."""
-    by_id = first_per_key(stg_products.filter(F.col("product_id").isNotNull()).select("product_id", "sku", "category"),
-                          ["product_id"], [F.col("sku")])
+    """One row per staged sale with its product."""
+    by_id = product_lookup(stg_products)
     # Read back from a table, the lookup lets Spark split the best sellers' partitions of the join.
     spark, path = by_id.sparkSession, run_dir(by_id.sparkSession, "product_lookup")
     by_id.write.parquet(path)
@@ -55,28 +60,39 @@ def dim_products(stg_products: DataFrame, category_tree: DataFrame) -> DataFrame
         corrected_tier(F.col("category")).alias("category_importance"), "list_price")
 
 
-def dim_users(stg_logs: DataFrame, fct: DataFrame) -> DataFrame:
-    """One row per identified user seen in the logs or the sales, with a behavioural profile."""
+def user_days(stg_logs: DataFrame) -> DataFrame:
+    """One row per identified user and UTC day with events: their span, the sessions begun and events by type."""
     et = F.col("event_type")
-    nav = (stg_logs.filter(F.col("user_id").isNotNull())
-           .groupBy("user_id")
-           .agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
-                F.count_distinct("session_id").alias("sessions"),
-                F.count_distinct(utc_date("ts")).alias("active_days"),
-                F.count_if(et == "view").alias("views"), F.count_if(et == "click").alias("clicks"),
-                F.count_if(et == "purchase").alias("purchases"), F.count_if(et == "signup").alias("signups"),
-                F.count_if(et == "error").alias("errors")))
+    return (stg_logs.filter(F.col("user_id").isNotNull())
+            .groupBy("user_id", utc_date("ts").alias("day"))
+            .agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
+                 F.count_distinct(F.when(F.col("ts") == F.col("session_start"), F.col("session_start"))).alias("sessions"),
+                 F.count_if(et == "view").alias("views"), F.count_if(et == "click").alias("clicks"),
+                 F.count_if(et == "purchase").alias("purchases"), F.count_if(et == "signup").alias("signups"),
+                 F.count_if(et == "error").alias("errors")))
+
+
+def user_profiles(days: DataFrame, fct: DataFrame) -> DataFrame:
+    """One row per user seen in ``days`` (of :func:`user_days`) or in the sales fact."""
+    events = ["views", "clicks", "purchases", "signups", "errors"]
+    nav = days.groupBy("user_id").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("sessions").alias("sessions"),
+        F.count(F.lit(1)).alias("active_days"), *[F.sum(c).alias(c) for c in events])
     buys = (fct.filter(F.col("user_id").isNotNull())
             .groupBy("user_id")
             .agg(F.count_if("is_positive").alias("orders"),
                  F.sum(F.when(F.col("is_priced") & F.col("is_positive"), F.col("line_value"))).alias("spend")))
-    counts = ["sessions", "active_days", "views", "clicks", "purchases", "signups", "errors", "orders"]
     return nav.join(buys, "user_id", "full").select(
         "user_id", "first_seen", "last_seen",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["sessions", "active_days", *events, "orders"]],
         F.coalesce(F.col("spend").cast("double"), F.lit(0.0)).alias("spend"))
 
 
+def dim_users(stg_logs: DataFrame, fct: DataFrame) -> DataFrame:
+    """One row per identified user seen in the logs or the sales, with a behavioural profile."""
+    return user_profiles(user_days(stg_logs), fct)
+
+
 def conversion_funnel(stg_logs: DataFrame) -> DataFrame:
     """Per day, user-days reaching view, then a click after the first view, then a purchase after
     that first click; with step conversion rates.

@@ -9,7 +9,9 @@ rerun on the same inputs leaves the same tables.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +52,17 @@ def materializer(spark: SparkSession, folder: str) -> Callable[[DataFrame], Data
     return materialize
 
 
+@contextmanager
+def scratch(spark: SparkSession, folder: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A materializer for intermediate tables; its own new folder under ``folder`` is removed at the end."""
+    path = f"{folder}/_work-{uuid.uuid4().hex}"
+    try:
+        yield materializer(spark, path)
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def refresh_staging(spark: SparkSession, transactions: DataFrame, feed: DataFrame, lines: DataFrame,
                     responses: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Clean, type and deduplicate every raw source; write the six staging tables.

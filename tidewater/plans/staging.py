@@ -197,10 +197,14 @@ def add_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> D
     known = events.filter(F.col("user_id").isNotNull())
     anonymous = events.filter(F.col("user_id").isNull()).withColumn("session_start", F.lit(None).cast("timestamp"))
     sessioned = sessionize(known, "user_id", "ts", "event_id", gap_seconds)
-    out = sessioned.unionByName(anonymous)
+    return with_session_ids(sessioned.unionByName(anonymous))
+
+
+def with_session_ids(events: DataFrame) -> DataFrame:
+    """Staged event columns, with the session id that follows from user and ``session_start``."""
     sid = F.when(F.col("session_start").isNotNull(),
                  F.concat(F.col("user_id").cast("string"), F.lit("-"), F.unix_millis("session_start").cast("string")))
-    return out.withColumn("session_id", sid).select(*STG_LOG_COLUMNS)
+    return events.withColumn("session_id", sid).select(*STG_LOG_COLUMNS)
 
 
 def stg_logs(lines: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None,
