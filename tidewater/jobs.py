@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.plans import analytics, catalog, catalog_store, daily, layers, marketing, reports, sales, staging
+from tidewater.plans import analytics, catalog, catalog_diff, catalog_store, daily, layers, marketing, reports, sales, sales_export, staging
 from tidewater.session import run_dir
 from tidewater.sources import raw_zone, rest, writes
 from tidewater.sources.tables import SCHEMAS, read_table, table_path
@@ -346,6 +346,13 @@ def cascade_delete_entities(spark: SparkSession, root: str) -> DataFrame:
     return reports.table_row_counts(written)
 
 
+def catalog_refresh_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that the newest documents would add to the loaded catalog, or remove from it."""
+    out = run_dir(spark, "catalog_refresh_diff")
+    with layers.scratch(spark, out) as keep:
+        return staging.write_table(spark, catalog_diff.catalog_refresh_diff(read_table(spark, root, "api_responses"), keep), f"{out}/diff")
+
+
 def rest_page_listing(spark: SparkSession, root: str) -> DataFrame:
     return catalog_store.rest_page_listing(read_table(spark, root, "api_responses"))
 
@@ -429,6 +436,11 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     return layers.row_counts(layers.refresh_dashboards(spark, fct, dim, stg["stg_logs"], f"{out}/dashboards"))
 
 
+def sales_export_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Sales read from the document store's JSON export; unusable lines are quarantined beside them."""
+    return sales_export.ingest_export(read_table(spark, root, "sales_export_lines"), run_dir(spark, "sales_export_ingest"))[0]
+
+
 #: The nightly run reported by ``daily_layers_run``; all earlier days are applied before it.
 NIGHTLY_DAY = dt.date(2025, 7, 15)
 

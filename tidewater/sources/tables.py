@@ -63,6 +63,12 @@ API_RESPONSES = T.StructType([
     T.StructField("ingest_date", T.DateType()),
 ])
 
+SALES_EXPORT_LINES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("ingest_date", T.DateType()),
+    T.StructField("line", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "shop_transactions": SHOP_TRANSACTIONS,
     "product_catalog": PRODUCT_CATALOG,
@@ -70,6 +76,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "category_tree": CATEGORY_TREE,
     "nav_log_lines": NAV_LOG_LINES,
     "api_responses": API_RESPONSES,
+    "sales_export_lines": SALES_EXPORT_LINES,
 }
 
 
@@ -81,16 +88,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan table ``name`` under ``root`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-
-
-class Tables:
-    """Lazy accessors for the raw tables under one folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
