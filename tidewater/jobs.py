@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.plans import analytics, catalog, catalog_diff, catalog_store, daily, layers, marketing, reports, sales, sales_export, staging
+from tidewater.plans import analytics, catalog, catalog_diff, catalog_store, crawl, daily, layers, marketing, reports, sales, sales_export, staging
 from tidewater.session import run_dir
-from tidewater.sources import raw_zone, rest, writes
+from tidewater.sources import raw_zone, writes
 from tidewater.sources.tables import SCHEMAS, read_table, table_path
 from tidewater.streaming import collect, sessions
 
@@ -301,15 +301,16 @@ def catalog_report_export(spark: SparkSession, root: str) -> DataFrame:
 SKIP_CUTOFF = dt.date(2025, 6, 11)
 
 
-def _loaded_store(spark: SparkSession, root: str, job: str) -> catalog_store.CatalogStore:
-    store = catalog_store.CatalogStore(spark, f"{run_dir(spark, job)}/store")
+def _loaded_store(spark: SparkSession, root: str, job: str, out: str | None = None) -> catalog_store.CatalogStore:
+    store = catalog_store.CatalogStore(spark, f"{out or run_dir(spark, job)}/store")
     store.load(read_table(spark, root, "api_responses"), batch="initial")
     return store
 
 
-def catalog_extract_load(spark: SparkSession, root: str) -> DataFrame:
+def catalog_extract_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the catalog from landed responses; a run stopped half-way is finished by another one with the same ``out``."""
     catalog_store.require_listing(read_table(spark, root, "api_responses"))
-    return _loaded_store(spark, root, "catalog_extract_load").row_counts()
+    return _loaded_store(spark, root, "catalog_extract_load", out).row_counts()
 
 
 def skip_loaded_entities(spark: SparkSession, root: str) -> DataFrame:
@@ -394,8 +395,9 @@ def transactions_daily_ingest(spark: SparkSession, root: str) -> DataFrame:
 LOG_LINES = "nav_log_lines.{parquet}"
 
 
-def log_stream_collect(spark: SparkSession, root: str) -> DataFrame:
-    out = run_dir(spark, "log_stream_collect")
+def log_stream_collect(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land raw log lines as a stream; with the folder ``out`` of an earlier run it goes on where that one stopped."""
+    out = out or run_dir(spark, "log_stream_collect")
     collect.collect_logs(spark, f"{root}/{LOG_LINES}", f"{out}/raw_logs", f"{out}/checkpoint")
     return collect.read_sink(spark, f"{out}/raw_logs", T.StructType(
         [f for f in SCHEMAS["nav_log_lines"].fields if f.name != "user_id"])).select("received_at", "ingest_date", "line")
@@ -454,12 +456,28 @@ def daily_layers_run(spark: SparkSession, root: str) -> DataFrame:
     return store.apply({source: rows.filter(day == F.lit(NIGHTLY_DAY)) for source, rows in sources.items()})
 
 
-def rest_document_fetch(spark: SparkSession, root: str) -> DataFrame:
-    """Fetch the listed entity documents that were never fetched, from the live API."""
+def catalog_live_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Crawl and load the catalog, with recorded responses in place of the API; returns what became of each listed document.
+
+    A run stopped half-way goes on if it is given the same folder ``out``.
+    """
+    responses = read_table(spark, root, "api_responses")
+    first = responses.filter("endpoint = 'page'").agg(F.min("url")).first()[0]
+    out = out or run_dir(spark, "catalog_live_load")
+    outcomes = crawl.CatalogCrawl(spark, out, crawl.recorded_answers(responses)).run(first.split("?")[0])
+    return staging.write_table(spark, outcomes, f"{out}/outcomes")
+
+
+def rest_document_fetch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fetch and land the listed entity documents that were never fetched, from the live API.
+
+    Given the folder ``out`` of an earlier run, only documents without an answer there are asked for.
+    """
     responses = read_table(spark, root, "api_responses")
     listed = catalog_store.rest_page_listing(responses, check=False).select("url").distinct()
-    missing = listed.join(responses.select("url").distinct(), "url", "left_anti")
-    return rest.fetch_documents(missing, "url")
+    fetched = crawl.CatalogCrawl(spark, out or run_dir(spark, "rest_document_fetch"))
+    fetched.ask(listed.join(responses.select("url"), "url", "left_anti"), "entity")
+    return fetched.responses().select("url", "status", "body", "error", "attempts", "fetched_at")
 
 
 # ---------------------------------------------------------------- marketing

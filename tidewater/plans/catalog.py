@@ -12,7 +12,7 @@ Tables: ``entities``, the name dimensions ``types``, ``abilities`` and ``moves``
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,9 @@ from tidewater.operators.surrogate import extend_dimension
 
 UNKNOWN_GENERATION = "unknown"
 
+#: Columns that order documents: the first valid one of an id is loaded.
+LANDING_ORDER = ("fetched_at", "url")
+
 # Longest allowed names, from the catalog table definitions.
 NAME_LIMITS = {"entity": 100, "ability": 100, "move": 100, "version_group": 100,
                "type": 50, "stat": 50, "learn_method": 50}
@@ -133,15 +136,14 @@ def entity_responses(responses: DataFrame) -> DataFrame:
     return responses.filter((F.col("endpoint") == "entity") & (F.col("status") == 200) & F.col("body").isNotNull())
 
 
-def parse_entity_documents(responses: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:
+def parse_entity_documents(responses: DataFrame, stored_ids: DataFrame | None = None, order: Sequence[str] = LANDING_ORDER) -> DataFrame:
     """Candidate documents with the parsed variant, the entity id, the order key and the reject reason.
 
     Documents whose id is in ``stored_ids`` are dropped before the validation rules are evaluated.
     """
-    docs = entity_responses(responses).select("url", "fetched_at", "ingest_date", "body")
+    docs = entity_responses(responses).select("url", "fetched_at", "ingest_date", "body", F.struct(*order).alias("_key"))
     parsed = with_computed(docs, _v=F.expr("try_parse_json(body)")).drop("body")
-    parsed = with_computed(parsed, entity_id=F.expr("try_variant_get(_v, '$.id', 'bigint')"),
-                           _key=F.struct("fetched_at", "url"))
+    parsed = with_computed(parsed, entity_id=F.expr("try_variant_get(_v, '$.id', 'bigint')"))
     if stored_ids is not None:
         parsed = parsed.join(stored_ids.select(F.col("id").alias("entity_id")), "entity_id", "left_anti")
     return with_computed(parsed, reason=reject_reason())
@@ -155,13 +157,13 @@ class DocumentSelection:
     candidates: DataFrame
 
 
-def select_documents(responses: DataFrame, stored_ids: DataFrame | None = None) -> DocumentSelection:
-    """Pick the loading document of each new id and the rejects, in (fetched_at, url) order.
+def select_documents(responses: DataFrame, stored_ids: DataFrame | None = None, order: Sequence[str] = LANDING_ORDER) -> DocumentSelection:
+    """Pick the loading document of each new id and the rejects, by the columns of ``order``.
 
     Documents whose id is already stored are skipped before validation. A document of an id that an
     earlier valid document loads is skipped, never rejected.
     """
-    cands = parse_entity_documents(responses, stored_ids)
+    cands = parse_entity_documents(responses, stored_ids, order)
     valid = cands.filter(F.col("reason").isNull() & F.col("entity_id").isNotNull())
     loaded = valid.groupBy("entity_id").agg(
         F.min("_key").alias("_first"),
@@ -299,7 +301,7 @@ def _empty_dimension(loaded: DataFrame) -> DataFrame:
 
 
 def build_tables(responses: DataFrame, stored: dict[str, DataFrame] | None = None,
-                 materialize: Callable[[DataFrame], DataFrame] | None = None) -> CatalogTables:
+                 materialize: Callable[[DataFrame], DataFrame] | None = None, order: Sequence[str] = LANDING_ORDER) -> CatalogTables:
     """Derive the eight tables for the responses not yet stored.
 
     With ``stored`` (the committed tables), stored ids are skipped before validation and the name
@@ -309,7 +311,7 @@ def build_tables(responses: DataFrame, stored: dict[str, DataFrame] | None = Non
     repeat the parse and the selection.
     """
     stored = stored or {}
-    sel = select_documents(responses, stored.get("entities"))
+    sel = select_documents(responses, stored.get("entities"), order)
     loaded = sel.loaded if materialize is None else materialize(sel.loaded)
     lookup = species_generation_lookup(loaded, responses)
     facts, generations = entity_facts(loaded), species_generations(responses)

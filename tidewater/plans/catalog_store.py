@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 from dataclasses import dataclass
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from tidewater.plans.catalog import (ENTITY_FACTS_SCHEMA, REJECTS_SCHEMA, SPECIES_SCHEMA, TABLE_ORDER, TABLE_SCHEMAS,
+from tidewater.plans.catalog import (ENTITY_FACTS_SCHEMA, LANDING_ORDER, REJECTS_SCHEMA, SPECIES_SCHEMA, TABLE_ORDER, TABLE_SCHEMAS,
                                      build_tables, select_documents, with_generations)
 from tidewater.operators.once import with_computed
 from tidewater.operators.surrogate import id_collisions
@@ -107,8 +108,8 @@ class CatalogStore:
         record = self.spark.createDataFrame([(batch, attempt, loaded, rejected)], COMMIT_SCHEMA)
         record.write.mode("overwrite").parquet(f"{self.path}/_commits/batch={batch}")
 
-    def load(self, responses: DataFrame, batch: str, fail_before_commit: bool = False) -> LoadResult:
-        """Load the entity documents of ``responses`` not yet stored, as batch ``batch``.
+    def load(self, responses: DataFrame, batch: str, fail_before_commit: bool = False, order: Sequence[str] = LANDING_ORDER) -> LoadResult:
+        """Load the entity documents of ``responses`` not yet stored, as batch ``batch``; the first by ``order`` of each id.
 
         All eight tables of the batch become visible together when the commit record is written.
         ``fail_before_commit`` stops right before that point, as a crash would.
@@ -126,7 +127,7 @@ class CatalogStore:
             df.write.mode("overwrite").parquet(f"{work}/loading_documents")
             return self.spark.read.parquet(f"{work}/loading_documents")
 
-        built = build_tables(responses, stored, materialize)
+        built = build_tables(responses, stored, materialize, order)
         new_rows = {
             "entities": built.facts, "entity_types": built.entity_types,
             "entity_abilities": built.entity_abilities, "entity_moves": built.entity_moves, "stats": built.stats,

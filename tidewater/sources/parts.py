@@ -49,12 +49,18 @@ class PartedTable:
         """The parts that ``rows``, which need the key columns only, belong to."""
         return {row[0] for row in rows.select(F.expr(self.part).cast(self.part_type)).distinct().collect()}
 
+    def _filled(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns, F.lit(True).alias("_is_row"), F.expr(self.part).cast(self.part_type).alias("_part"))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` and leave all files as they are."""
+        self._filled(rows).write.mode("append").partitionBy("_part").parquet(self.path)
+
     def replace(self, rows: DataFrame, parts: Iterable) -> None:
         """Make ``rows`` the whole content of ``parts``; other parts keep their files.
 
         Each part also gets one row that is no row of the table, so that a part left without rows is replaced too.
         """
         marks = self.spark.createDataFrame([(part,) for part in parts], f"_part {self.part_type}").withColumn("_is_row", F.lit(False))
-        filled = rows.select(*self.columns, F.lit(True).alias("_is_row"), F.expr(self.part).cast(self.part_type).alias("_part"))
-        (filled.unionByName(marks, allowMissingColumns=True).hint("rebalance", F.col("_part"))
+        (self._filled(rows).unionByName(marks, allowMissingColumns=True).hint("rebalance", F.col("_part"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_part").parquet(self.path))

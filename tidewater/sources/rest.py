@@ -18,7 +18,8 @@ import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import repeat
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -63,23 +64,42 @@ def fetch_one(url: str, transport: Transport, sleep: Callable[[float], None], ti
     return status, None, error, attempt
 
 
+def recorded_transport(answers: Iterable[str]) -> Transport:
+    """Gives recorded ``answers`` (JSON with status, body and error) one after another, then fails."""
+    left = iter(answers)
+
+    def send(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
+        given = json.loads(next(left, "{}"))
+        status, body = given.get("status"), given.get("body")
+        return status, body, None if status == 200 and body is not None else given.get("error") or "no answer recorded"
+
+    return send
+
+
+#: Answers that a task hands over at once.
+ROWS_AT_ONCE = 50
+
+
 def fetch_documents(df: DataFrame, url_col: str = "url", partitions: int = 4, delay: float = 0.3,
                     timeout: float = 15.0, transport: Transport | None = None,
-                    sleep: Callable[[float], None] | None = None) -> DataFrame:
-    """Fetch one document per row of ``df`` (keyed by ``url_col``), in ``partitions`` parallel tasks."""
+                    sleep: Callable[[float], None] | None = None, recorded_col: str | None = None) -> DataFrame:
+    """Fetch one document per row of ``df`` (keyed by ``url_col``), in ``partitions`` parallel tasks.
+
+    With ``recorded_col``, an array of answers as :func:`recorded_transport` takes them, nothing is asked and nothing waits.
+    """
     send = transport or http_transport
-    pause = sleep or time.sleep
+    pause = (lambda seconds: None) if recorded_col else sleep or time.sleep
     spacing = delay * partitions
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = True
-        for pdf in batches:
+        for pdf in (batch.iloc[k : k + ROWS_AT_ONCE] for batch in batches for k in range(0, len(batch), ROWS_AT_ONCE)):
             rows = []
-            for url in pdf[url_col]:
+            for url, answers in zip(pdf[url_col], pdf[recorded_col] if recorded_col else repeat(None)):
                 if not first:
                     pause(spacing)
                 first = False
-                status, body, error, attempts = fetch_one(url, send, pause, timeout)
+                status, body, error, attempts = fetch_one(url, send if answers is None else recorded_transport(answers), pause, timeout)
                 rows.append((status, body, error, attempts, dt.datetime.now(dt.timezone.utc)))
             out = pdf.copy()
             out["status"] = pd.array([r[0] for r in rows], dtype="Int32")
