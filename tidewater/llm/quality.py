@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.tables import written
+
 #: Blank characters between words.
 BLANKS = " \t\n\x0b\x0c\r"
 #: Characters counted as symbols rather than prose.
@@ -20,10 +22,14 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 #: A line is boilerplate if more than so many distinct documents of a host have it.
 MOST_DOCUMENTS_PER_LINE = 100
-#: Documents are compared by so many of their lines, those with the smallest hashes.
-COMPARED_LINES = 64
-#: Groups in which the documents of one line are compared before the unlike ones of all groups are.
-GROUPS_PER_LINE = 64
+#: Documents of a host are copies of each other, and count once, if at least this share of the larger one's lines agree.
+COPIES_AGREE_PERCENT = 80
+#: Orders of the lines by which copies find each other: two documents meet if the first line of one order is the same.
+LINE_ORDERS = 8
+#: Boilerplate lines up to this number (8 bytes each) are sent to all tasks; beyond it, documents are joined with their own.
+MOST_LINES_SENT = 1_000_000
+#: Lists into which the boilerplate lines of a host are dealt, so that a line is looked for in a short one.
+LINE_LISTS = 1024
 #: A document is depleted if less than this share of its characters is left without boilerplate lines.
 LEAST_LEFT_PERCENT = 30
 
@@ -78,44 +84,55 @@ def lines_of(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda line: F.struct(line_hash(line).alias("line"), F.length(line).alias("size")))
 
 
-def unlike_documents(documents: Column, most: int) -> Column:
-    """Documents of an array that are no copies of an earlier one; no more than ``most`` + 1.
+def copy_groups(documents: DataFrame) -> DataFrame:
+    """(copy, group) for those of ``documents`` (host, document, lines) that are copies of another one, edited ones too.
 
-    Copies agree in more than half of their lines. Of long documents only the range of hashes that both samples
-    cover is compared.
+    The first lines in several hashed orders bring copies together. Each document is compared only with one centre for each
+    of them, and takes the smallest one it is a copy of.
     """
-
-    def copies(a: Column, b: Column) -> Column:
-        within = lambda d: F.filter(d["lines"], lambda line: line <= F.least(a["last"], b["last"]))
-        return 2 * F.size(F.array_intersect(within(a), within(b))) > F.greatest(F.size(within(a)), F.size(within(b)))
-
-    def add(kept: Column, document: Column) -> Column:
-        known = (F.size(kept) > most) | F.exists(kept, lambda k: copies(k, document))
-        return F.when(known, kept).otherwise(F.concat(kept, F.array(document)))
-
-    return F.aggregate(documents, F.filter(documents, lambda d: F.lit(False)), add)
+    first = lambda order: F.array_min(F.transform("lines", lambda line: F.xxhash64(line, F.lit(order))))
+    met = documents.select("document", F.explode(F.array(*(F.xxhash64("host", F.lit(k), first(k)) for k in range(LINE_ORDERS)))).alias("meeting"))
+    centres = met.groupBy("meeting").agg(F.min("document").alias("centre"), F.max("document").alias("last")).filter("centre != last")
+    pairs = met.join(centres, "meeting").filter("centre < document").select("document", "centre").distinct()
+    other = documents.select(F.col("document").alias("centre"), F.col("lines").alias("its_lines"))
+    compared = pairs.join(documents.select("document", "lines"), "document").join(other, "centre")
+    agree = 100 * F.size(F.array_intersect("lines", "its_lines")) >= COPIES_AGREE_PERCENT * F.greatest(F.size("lines"), F.size("its_lines"))
+    groups = written(compared.filter(agree).groupBy(F.col("document").alias("copy")).agg(F.min("centre").alias("group")), "copies")
+    # A centre may itself be a copy of a smaller one.
+    further = groups.select(F.col("copy").alias("group"), F.col("group").alias("further"))
+    return groups.join(further, "group", "left").select("copy", F.coalesce("further", "group").alias("group"))
 
 
 def boilerplate_lines(lines: DataFrame, most: int = MOST_DOCUMENTS_PER_LINE) -> DataFrame:
     """(host, line) of the lines that more than ``most`` distinct documents of a host have.
 
-    ``lines`` has the columns host and lines. Copies count once, edited ones too: documents are copies if most of
-    their lines agree.
+    ``lines`` has the columns host and lines. Copies count once, edited ones too: see COPIES_AGREE_PERCENT.
     """
     hashes = F.sort_array(F.array_remove(F.array_distinct(F.col("lines.line")), line_hash(F.lit(""))))
-    distinct = lines.select("host", hashes.alias("all")).distinct()
-    shared = distinct.select("host", F.explode("all").alias("line")).groupBy("host", "line").count().filter(F.col("count") > most)
-    last = F.when(F.size("all") > COMPARED_LINES, F.get("all", F.lit(COMPARED_LINES - 1))).otherwise(F.lit(2**63 - 1))
-    document = F.struct(F.slice("all", 1, COMPARED_LINES).alias("lines"), last.alias("last"))
-    each = distinct.select("host", document.alias("document"), F.pmod(F.xxhash64("all"), F.lit(GROUPS_PER_LINE)).alias("group"), F.explode("all").alias("line"))
-    found = each.join(shared.select(F.col("host").alias("of"), F.col("line").alias("shared")), F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("shared")), "left_semi")
-    grouped = found.groupBy("host", "line", "group").agg(F.collect_list("document").alias("documents"))
-    unlike = grouped.select("host", "line", unlike_documents(F.col("documents"), most).alias("documents"))
-    return (
-        unlike.groupBy("host", "line").agg(F.flatten(F.collect_list("documents")).alias("documents"))
-        .filter(F.size(unlike_documents(F.col("documents"), most)) > most)
-        .select("host", "line")
-    )
+    distinct = lines.select("host", hashes.alias("lines")).filter("size(lines) > 0").distinct()
+    documents = written(distinct.select("host", F.xxhash64("host", "lines").alias("document"), "lines"), "documents")
+    each = documents.select("host", "document", F.explode("lines").alias("line"))
+    often = written(each.groupBy("host", "line").count().filter(F.col("count") > most).select(F.col("host").alias("of"), F.col("line").alias("often")), "lines")
+    found = each.join(often, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("often")), "left_semi")
+    counted = found.join(copy_groups(documents), F.col("document") == F.col("copy"), "left")
+    distinct_groups = counted.select("host", "line", F.coalesce("group", "document").alias("group")).distinct()
+    return written(distinct_groups.groupBy("host", "line").count().filter(F.col("count") > most).select("host", "line"), "boilerplate")
+
+
+def with_boilerplate(rated: DataFrame, bad: DataFrame) -> DataFrame:
+    """``rated`` (id, host, lines) with ``bad``: the hashes of its boilerplate lines, NULL if it has none."""
+    if bad.count() > MOST_LINES_SENT:
+        found = rated.filter("id is not null").select("id", "host", F.explode(F.array_distinct(F.col("lines.line"))).alias("line"))
+        same = found["host"].eqNullSafe(bad["host"]) & (found["line"] == bad["line"])
+        of_document = found.join(bad, same, "left_semi").groupBy(F.col("id").alias("of")).agg(F.collect_set("line").alias("bad"))
+        return rated.join(of_document, F.col("id") == F.col("of"), "left")
+    place = lambda line: F.pmod(line, F.lit(LINE_LISTS)).cast("int")
+    listed = bad.groupBy(F.col("host").alias("of"), place(F.col("line")).alias("place")).agg(F.collect_list("line").alias("some"))
+    by_host = listed.groupBy("of").agg(F.map_from_entries(F.collect_list(F.struct("place", "some"))).alias("map"))
+    by_host = by_host.select("of", F.transform(F.sequence(F.lit(0), F.lit(LINE_LISTS - 1)), lambda k: F.try_element_at("map", k)).alias("lists"))
+    joined = rated.join(F.broadcast(by_host), F.col("host").eqNullSafe(F.col("of")) & F.col("id").isNotNull(), "left")
+    own = F.filter(F.array_distinct(F.col("lines.line")), lambda line: F.array_contains(F.get("lists", place(line)), line))
+    return joined.withColumn("bad", F.when(F.col("lists").isNotNull(), bind(own, lambda found: F.when(F.size(found) > 0, found))))
 
 
 def rate_documents(
@@ -142,19 +159,15 @@ def rate_documents(
         )
 
     rated = own.select(
-        "row", "id", "text",
+        "row", "id", "host", "text",
         F.length("text").cast("long").alias("size"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         bind(plain, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         bind(pieces_of(F.col("text")), words).alias("words"),
         lines_of(F.col("text")).alias("lines"),
     )
-    lines = own.select("id", "host", lines_of(F.col("text")).alias("lines"))
-    bad = boilerplate_lines(lines, most_documents_per_line)
-    found = lines.filter("id is not null").select("id", "host", F.explode(F.array_distinct(F.col("lines.line"))).alias("line"))
-    same = found["host"].eqNullSafe(bad["host"]) & (found["line"] == bad["line"])
-    of_document = found.join(bad, same, "left_semi").groupBy(F.col("id").alias("of")).agg(F.collect_set("line").alias("bad"))
-    joined = rated.join(of_document, F.col("id") == F.col("of"), "left")
+    bad = boilerplate_lines(own.select("host", lines_of(F.col("text")).alias("lines")), most_documents_per_line)
+    joined = with_boilerplate(rated, bad)
     left = F.aggregate(
         F.filter("lines", lambda x: ~F.array_contains("bad", x["line"])), F.lit(0).cast("long"), lambda total, x: total + x["size"]
     )
