@@ -175,13 +175,17 @@ def fitting(smaller: str, larger: str) -> F.Column:
     return 100 * F.least(smaller, larger) >= LEAST_PERCENT * F.greatest(smaller, larger)
 
 
+def close_sketches(left: str, right: str, sizes: F.Column) -> F.Column:
+    """Whether two bit sketches allow the similarity for sets of ``sizes`` shingles together."""
+    unlike = sum(F.bit_count(F.get(left, F.lit(k)).bitwiseXOR(F.get(right, F.lit(k)))) for k in range(SKETCH_BITS // 64))
+    # similarity = (sizes - unlike) / (sizes + unlike)
+    return (100 + LEAST_PERCENT) * unlike <= (100 - LEAST_PERCENT) * sizes
+
+
 def plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` whose sketches don't rule the similarity out."""
     of_a, of_b = (sets.select(F.col("set").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"of_{x}")) for x in "ab")
-    unlike = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
-    # similarity = (total - unlike) / (total + unlike) for sets of ``total`` shingles together
-    most = (100 - LEAST_PERCENT) * (F.col("n_a") + F.col("n_b"))
-    return pairs.join(of_a, "a").join(of_b, "b").filter((100 + LEAST_PERCENT) * unlike <= most).select("a", "b")
+    return pairs.join(of_a, "a").join(of_b, "b").filter(close_sketches("of_a", "of_b", F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
 def link(texts: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -194,16 +198,22 @@ def link(texts: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def similar_sets(texts: DataFrame, sets: DataFrame, shared: DataFrame) -> DataFrame:
-    """(node, group) of all sets linked to another; ``shared`` has the candidate keys (part, set, size, centre)."""
+    """(node, group) of all sets linked to another; ``shared`` has the candidate keys (part, set, size, centre).
+
+    Sets of different groups that share a part compare their sketches inside the join, so only pairs that can be similar
+    leave it, however many unlike sets a common passage brings together.
+    """
     sets = written(sets.groupBy("set").agg(F.min_by(F.struct("id", "n_shingles", "sketch"), "id").alias("one")).select("set", "one.*"), "sets")
     stars = shared.filter((F.col("set") != F.col("centre.set")) & fitting("size", "centre.size"))
     links = link(texts, sets, stars.select(F.col("centre.set").alias("a"), F.col("set").alias("b")))
     groups = group_links(links)
     placed = shared.join(groups, F.col("set") == F.col("node"), "left").select("part", "set", "size", F.coalesce("group", "set").alias("group"))
     of_part = Window.partitionBy("part")
-    open_parts = written(placed.withColumn("open", F.min("group").over(of_part) != F.max("group").over(of_part)).filter("open").drop("open"), "parts")
-    other = open_parts.withColumnsRenamed({"set": "b", "size": "b_size", "group": "b_group"})
-    rest = open_parts.join(other, "part").filter((F.col("group") < F.col("b_group")) & fitting("size", "b_size"))
+    open_parts = placed.withColumn("open", F.min("group").over(of_part) != F.max("group").over(of_part)).filter("open").drop("open")
+    open_parts = written(open_parts.join(sets.select("set", "sketch"), "set"), "parts")
+    other = open_parts.withColumnsRenamed({"set": "b", "size": "b_size", "group": "b_group", "sketch": "b_sketch"})
+    close = close_sketches("sketch", "b_sketch", F.col("size") + F.col("b_size"))
+    rest = open_parts.join(other, "part").filter((F.col("group") < F.col("b_group")) & fitting("size", "b_size") & close)
     # Pairs with the centre have been compared already.
     rest = rest.select(F.col("set").alias("a"), "b").distinct().join(stars.select(F.col("centre.set").alias("a"), F.col("set").alias("b")), ["a", "b"], "left_anti")
     more = link(texts, sets, rest)
