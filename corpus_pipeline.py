@@ -9,9 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import mixing, passages, quality, shingles, tokens
+from tidewater.llm.tables import written
 from tidewater.session import run_dir
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, written once so that it stays the same; ids may be null or repeat."""
+    return written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered_documents")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep, without lines that are boilerplate of their source."""
     kept = quality.rate_documents(docs).filter("kept")
@@ -19,7 +25,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates.
+
+    Rows without an id go; rows that repeat an id stay or go together.
+    """
     groups = shingles.group_near_duplicates(docs).filter("id = component_id").select(F.col("id").alias("doc_id"))
     return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
 
@@ -30,9 +39,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """As many copies of each document as bring its source to its target."""
-    copies = mixing.mix_sources(docs).filter("copies > 0").select(F.col("id").alias("doc_id"), "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    """As many copies of each row as bring its source to its target."""
+    rows = numbered(docs)
+    copies = mixing.mix_sources(rows, "__row").filter("copies > 0").select(F.col("id").alias("__row"), "copies")
+    repeated = rows.join(copies, "__row").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(*docs.columns)
 
 
