@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import as_multiset
+from tidewater.operators.dedup import first_per_key
 from tidewater.operators.sessions import sessionize
 from tidewater.plans import staging
 from tidewater.sources.tables import NAV_LOG_LINES, read_table
@@ -35,27 +37,47 @@ def test_sessionize_edges_and_bucket_independence(spark):
         assert got == expected, bucket
 
 
-def test_stream_sessions_equal_batch_sessions_and_restart_adds_nothing(spark, data_root, tmp_path):
-    root = f"{data_root}/sf0.01"
-    lines = read_table(spark, root, "nav_log_lines")
-    sink, ckpt = str(tmp_path / "sessions"), str(tmp_path / "ckpt")
-    sessions.stream_sessions(spark, root, sink, ckpt, pattern="nav_log_lines.parquet")
-    emitted = spark.read.schema(sessions.SESSION_SCHEMA).parquet(sink)
-    batch = sessions.batch_sessions(lines)
-    # Every session the stream emitted is a closed session of the batch rule, emitted once.
-    assert emitted.count() == emitted.select("session_id").distinct().count()
-    assert emitted.exceptAll(batch).count() == 0
-    final = sessions.close_open_sessions(spark, lines, sink)
-    assert as_multiset(tuple(r) for r in final.collect()) == as_multiset(tuple(r) for r in batch.collect())
-    sessions.stream_sessions(spark, root, sink, ckpt, pattern="nav_log_lines.parquet")
-    assert spark.read.schema(sessions.SESSION_SCHEMA).parquet(sink).count() == emitted.count()
+def batch_sessions(lines, delay_seconds=3600):
+    """Sessions by the batch rule: one copy of each event, none received later than the delay."""
+    events = first_per_key(sessions.on_time_events(lines, delay_seconds), ["event_id"], [F.col("received_at"), F.col("_line")])
+    found = sessionize(events, "user_id", "ts", "event_id", 1800).groupBy("user_id", "session_start")
+    found = found.agg(F.max("ts").alias("session_end"), F.count("*").alias("events"))
+    name = F.concat_ws("-", F.col("user_id"), F.unix_millis("session_start")).alias("session_id")
+    return found.select(name, "user_id", "session_start", "session_end", "events")
 
 
-def test_stream_sessions_without_late_events_equal_user_sessions(spark, data_root):
+def rows(frame):
+    return as_multiset(tuple(r) for r in frame.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_streamed_sessions_equal_those_of_the_batch_rule(spark, data_root, scratch, folder):
+    source = f"{data_root}/{folder}"
+    expected = rows(batch_sessions(read_table(spark, source, "nav_log_lines")))
+    for _ in range(2):
+        assert rows(sessions.close_sessions(spark, source, scratch, pattern="nav_log_lines.parquet")) == expected
+
+
+def test_stopped_stream_goes_on_without_loss_or_repeats(spark, data_root, scratch):
+    """The log arrives in three files; the stream stops after each, once with its sessions closed."""
+    lines = read_table(spark, f"{data_root}/sf0.001", "nav_log_lines")
+    low, high = lines.selectExpr("percentile_approx(unix_micros(received_at), array(0.3, 0.6))").first()[0]
+    at = F.unix_micros("received_at")
+    log = f"{scratch}/log"
+    open_still = []
+    for part in (at <= low, (at > low) & (at <= high), at > high):
+        lines.filter(part).coalesce(1).write.mode("append").parquet(log)
+        sessions.stream_sessions(spark, log, f"{scratch}/out")
+        open_still.append(spark.read.schema(sessions.SESSION_SCHEMA).parquet(f"{scratch}/out/sessions").count())
+    expected = batch_sessions(lines)
+    assert 0 < open_still[0] < open_still[1] < open_still[2] < expected.count()
+    assert rows(sessions.close_sessions(spark, log, f"{scratch}/out")) == rows(expected)
+
+
+def test_sessions_without_late_events_equal_user_sessions(spark, data_root):
     lines = read_table(spark, f"{data_root}/sf0.01", "nav_log_lines")
-    batch = sessions.batch_sessions(lines, delay_seconds=10**9)
     us = staging.user_sessions(staging.stg_logs(lines)).select(*sessions.SESSION_SCHEMA.fieldNames())
-    assert as_multiset(tuple(r) for r in batch.collect()) == as_multiset(tuple(r) for r in us.collect())
+    assert rows(batch_sessions(lines, delay_seconds=10**9)) == rows(us)
 
 
 def test_log_collection_lands_every_row_once_across_restarts(spark, data_root, tmp_path):

@@ -403,10 +403,9 @@ def log_stream_collect(spark: SparkSession, root: str, out: str | None = None) -
         [f for f in SCHEMAS["nav_log_lines"].fields if f.name != "user_id"])).select("received_at", "ingest_date", "line")
 
 
-def stream_sessions(spark: SparkSession, root: str) -> DataFrame:
-    out = run_dir(spark, "stream_sessions")
-    sessions.stream_sessions(spark, f"{root}/{LOG_LINES}", f"{out}/sessions", f"{out}/checkpoint")
-    return sessions.close_open_sessions(spark, read_table(spark, root, "nav_log_lines"), f"{out}/sessions")
+def stream_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Sessions of the whole log as a stream; with the folder ``out`` of an earlier run it goes on where that one stopped."""
+    return sessions.close_sessions(spark, f"{root}/{LOG_LINES}", out or run_dir(spark, "stream_sessions"))
 
 
 # ---------------------------------------------------------------- layer entry points
