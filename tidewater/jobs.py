@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.plans import analytics, catalog, catalog_diff, catalog_store, crawl, daily, layers, marketing, reports, sales, sales_export, staging
+from tidewater.plans import analytics, api_schema, catalog, catalog_diff, catalog_store, categories, crawl, daily, layers, marketing, reports, sales, sales_export, staging
 from tidewater.session import run_dir
 from tidewater.sources import raw_zone, writes
 from tidewater.sources.tables import SCHEMAS, read_table, table_path
@@ -479,6 +479,21 @@ def rest_document_fetch(spark: SparkSession, root: str, out: str | None = None)
     return fetched.responses().select("url", "status", "body", "error", "attempts", "fetched_at")
 
 
+def sales_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    levels = analytics.sales_drilldown(_fct(spark, root), _dim(spark, root))
+    return staging.write_table(spark, levels, f"{run_dir(spark, 'sales_drilldown')}/sales_drilldown")
+
+
+# ---------------------------------------------------------------- watch over the sources
+
+def category_spelling_fixes(spark: SparkSession, root: str) -> DataFrame:
+    return categories.category_spelling_fixes(*(read_table(spark, root, t) for t in ("product_catalog", "product_feed", "category_tree")))
+
+
+def api_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    return api_schema.api_schema_drift(read_table(spark, root, "api_responses"))
+
+
 # ---------------------------------------------------------------- marketing
 
 def repeat_purchase_intervals(spark: SparkSession, root: str) -> DataFrame:

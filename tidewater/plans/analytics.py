@@ -7,6 +7,7 @@
 * ``sales_by_period``     sales by period and category with the corrected query's measures
 * ``product_performance`` units, revenue, mean price and buyers per product (unsold included)
 * ``top_products_per_category`` the five best products by revenue in each category
+* ``sales_drilldown``       sales from the grand total down to day and category, with buyers and median price
 * ``daily_visitors_approx`` / ``product_reach_approx`` HLL-sketch distinct counts for dashboards
 
 The category tree is a fixed ten-row vocabulary and is the only broadcast side chosen here; every other
@@ -15,7 +16,7 @@ join is left to Spark's size-based planning (AQE), which broadcasts a side only
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.money import line_value
@@ -27,6 +28,8 @@ from tidewater.session import run_dir
 # log2 of the number of HLL sketch buckets: relative standard error about 0.8%, and small groups are
 # counted (practically) exactly while the sketch is still in its coupon-list mode.
 HLL_LG_K = 14
+# Size of the quantile sketches of prices: a median's rank is off by less than 1%.
+PRICE_SKETCH = 800
 
 
 def product_lookup(stg_products: DataFrame) -> DataFrame:
@@ -207,3 +210,33 @@ def product_reach_approx(stg_logs: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame
             .groupBy("product_id")
             .agg(_distinct_estimate("user_id", lg_k).alias("viewers"),
                  F.count(F.lit(1)).cast("bigint").alias("views")))
+
+
+def sales_drilldown(fct: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales of units by day, month and in all, each by category, department and in all.
+
+    Buyers and median prices can't be added up from one level to the next, so the finest level keeps sketches of them,
+    and all nine levels merge those: sales are read and shuffled once. Revenue counts priced sales only.
+    """
+    sales = fct.filter("is_positive").select("sku", "transaction_day", "user_id", "quantity", "price", "line_value")
+    # Sales meet the products as one row for each product and day, so best sellers make no large partition of the join.
+    price = F.when(F.col("price") > 0, F.col("price").cast("double"))
+    daily = sales.groupBy("sku", "transaction_day").agg(
+        F.sum("quantity").alias("units"), F.sum(F.when(F.col("price") > 0, F.col("line_value"))).alias("revenue"),
+        F.hll_sketch_agg("user_id", HLL_LG_K).alias("buyers"), F.kll_sketch_agg_double(price, PRICE_SKETCH).alias("prices"))
+    finest = daily.join(products.select("sku", "category", "department"), "sku", "left").withColumn("month", F.trunc("transaction_day", "month"))
+    times = {"day": ["transaction_day", "month"], "month": ["month"], "all": []}
+    groups = {"category": ["department", "category"], "department": ["department"], "all": []}
+    levels = finest.groupingSets([[*t, *g] for t in times.values() for g in groups.values()], "transaction_day", "month", "department", "category")
+
+    def level(finer: str, coarser: str, names: tuple[str, str]) -> Column:
+        return F.when(F.grouping(finer) == 0, names[0]).when(F.grouping(coarser) == 0, names[1]).otherwise("all")
+
+    found = levels.agg(
+        level("transaction_day", "month", ("day", "month")).alias("time_level"), level("category", "department", ("category", "department")).alias("product_level"),
+        F.sum("units").alias("units"), F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+        F.hll_sketch_estimate(F.hll_union_agg("buyers")).cast("double").alias("buyers"), F.kll_merge_agg_double("prices").alias("prices"))
+    median = F.when(F.kll_sketch_get_n_double("prices") > 0, F.kll_sketch_get_quantile_double("prices", F.lit(0.5)))
+    return found.select(
+        "time_level", F.coalesce("transaction_day", "month").alias("period_start"), "product_level", "department", "category",
+        "units", "revenue", "buyers", median.alias("median_price"))
