@@ -93,12 +93,11 @@ def compare_with_next(docs: DataFrame, id_column: str = "doc_id", text_column: s
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = range_of_ids(texts, "id", ranges)
     heads = texts.select("id", place.alias("range")).groupBy("range").agg(F.max("id").alias("id")).orderBy("range").collect()
-    # The last document of a range is followed by the first of the range below, which is lent to it.
-    lent = F.lit(None).cast("int")
-    for (_, head), above in zip(heads, [r for r, _ in heads[1:]] + [r for r, _ in heads[:1]]):
-        lent = F.when(F.col("id") == head, F.lit(above)).otherwise(lent)
+    # The last document of a range is followed by the first of the range below, which is lent to it. There is one such row for each range.
+    lent = [(head, above) for (_, head), (above, _) in zip(heads, heads[1:] + heads[:1])]
+    lent = F.broadcast(docs.sparkSession.createDataFrame(lent, "id long, lent int"))
     wanted = F.array(F.struct(F.col("range"), F.lit(False).alias("borrowed")), F.when(F.col("lent").isNotNull(), F.struct(F.col("lent").alias("range"), F.lit(True).alias("borrowed"))))
-    placed = texts.select("id", "text", place.alias("range"), lent.alias("lent")).select("id", "text", F.explode(F.array_compact(wanted)).alias("to"))
+    placed = texts.select("id", "text", place.alias("range")).join(lent, "id", "left").select("id", "text", F.explode(F.array_compact(wanted)).alias("to"))
     return (
         placed.select("to.range", "to.borrowed", "id", "text").repartition("range")
         .sortWithinPartitions("range", "borrowed", F.desc("id"), "text").mapInArrow(compare_neighbours, COMPARED)
