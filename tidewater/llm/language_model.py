@@ -24,6 +24,8 @@ START, END = np.uint64(0x5BF0363546A1C0DE), np.uint64(0x1F3D5B79A2C4E6F8)
 CONTEXT_WEIGHT = 0.2
 #: Bytes of text whose n-grams a task counts together before it sends them on.
 COUNTED_BYTES = 1 << 24
+#: Bytes of text in a block on average. A task holds the texts and n-grams of one block at a time, however large the corpus is.
+BLOCK_BYTES = 1 << 23
 
 GRAMS = "part int, block int, grams binary, numbers binary"
 TOTALS = "block int, part int, numbers binary, tokens long, kinds long, single long"
@@ -213,7 +215,8 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"),
         F.coalesce(held_out_column, F.lit(True)).alias("held_out"),
     ).filter("id is not null")
-    blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BLOCK_BYTES))
     texts = texts.withColumn("block", range_of_ids(texts, "id", blocks))
     grams = texts.select("text", "held_out", "block").mapInArrow(count_grams(blocks), GRAMS)
     totals = grams.groupBy("part").applyInArrow(total_grams(blocks), TOTALS)
