@@ -11,7 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.plans import analytics, api_schema, catalog, catalog_diff, catalog_store, categories, crawl, daily, layers, marketing, reports, sales, sales_export, staging
+from tidewater.plans import (
+    analytics,
+    api_schema,
+    catalog,
+    catalog_diff,
+    catalog_store,
+    categories,
+    crawl,
+    daily,
+    layers,
+    marketing,
+    product_merge,
+    reconciliation,
+    reports,
+    sales,
+    sales_export,
+    staging,
+)
 from tidewater.session import run_dir
 from tidewater.sources import raw_zone, writes
 from tidewater.sources.tables import SCHEMAS, read_table, table_path
@@ -484,8 +501,29 @@ def sales_drilldown(spark: SparkSession, root: str) -> DataFrame:
     return staging.write_table(spark, levels, f"{run_dir(spark, 'sales_drilldown')}/sales_drilldown")
 
 
+def unified_catalog(spark: SparkSession, root: str) -> DataFrame:
+    merged = product_merge.unified_catalog(read_table(spark, root, "product_catalog"), staging.stg_products(read_table(spark, root, "product_feed")))
+    return staging.write_table(spark, merged, f"{run_dir(spark, 'unified_catalog')}/unified_catalog")
+
+
 # ---------------------------------------------------------------- watch over the sources
 
+def sales_row_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the tables between export and dashboard, and fails if a total of theirs disagrees with the rows' outcomes."""
+    out, exported = run_dir(spark, "sales_row_reconciliation"), read_table(spark, root, "shop_transactions")
+
+    def keep(frame: DataFrame, name: str) -> DataFrame:
+        return staging.write_table(spark, frame, f"{out}/{name}")
+
+    rejects = keep(staging.stg_transactions_rejects(exported), "stg_transactions_rejects")
+    staged = keep(staging.stg_transactions(exported), "stg_transactions")
+    fct = keep(analytics.fct_sales(staged, staging.stg_products(read_table(spark, root, "product_feed"))), "fct_sales")
+    by_period = keep(analytics.sales_by_period(fct), "sales_by_period")
+    accounts = keep(reconciliation.sales_row_reconciliation(exported, staged, fct), "accounts")
+    reconciliation.check_totals(accounts, exported, rejects, staged, fct, by_period)
+    return accounts
+
+
 def category_spelling_fixes(spark: SparkSession, root: str) -> DataFrame:
     return categories.category_spelling_fixes(*(read_table(spark, root, t) for t in ("product_catalog", "product_feed", "category_tree")))
 
