@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
+
 from tidewater.plans import marketing
 
 
@@ -50,3 +52,58 @@ def test_sales_meet_the_list_price_of_their_day(spark):
     fct = spark.createDataFrame(sales, "transaction_id long, transaction_day date, sku string, price decimal(18,2), is_positive boolean")
     found = {r.transaction_id: (r.list_price, r.price_ratio) for r in marketing.sales_vs_list_price(fct, periods).collect()}
     assert found == {1: (None, None), 2: (10, 0.5), 4: (10, 0.5), 5: (0, None), 6: (None, None)}
+
+
+def test_related_products_share_two_buyers(spark):
+    bought = [(1, s) for s in "abcdefg"] + [(2, "a"), (2, "b"), (2, "c"), (3, "a"), (3, "b"), (4, "d"), (5, "e"), (6, None)]
+    fct = spark.createDataFrame([(u, s, True) for u, s in bought * 2] + [(None, "a", True), (4, "a", False)], "user_id long, sku string, is_positive boolean")
+    buyers = marketing.product_buyers(fct)
+    found = {(r.sku, r["rank"]): (r.related_sku, r.shared_buyers, round(r.strength, 4)) for r in marketing.related_products(buyers).collect()}
+    assert found == {
+        ("a", 1): ("b", 3, 1.0), ("a", 2): ("c", 2, 0.6667), ("b", 1): ("a", 3, 1.0), ("b", 2): ("c", 2, 0.6667),
+        ("c", 1): ("a", 2, 0.6667), ("c", 2): ("b", 2, 0.6667),
+    }
+    assert marketing.related_products(buyers.limit(0)).count() == 0
+
+
+USERS = "user_id long, sessions long, active_days long, views long, clicks long, purchases long, orders long, spend double"
+
+
+def segments_of(spark, rows):
+    profiles = marketing.user_profiles_scaled(spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], USERS)).cache()
+    return profiles, {r.user_id: r.segment for r in marketing.user_segments(profiles).collect()}
+
+
+def least_total(points, random, starts=30):
+    """Total squared distance of the best of many plain k-means runs."""
+    totals = []
+    for _ in range(starts):
+        centres = points[random.choice(len(points), 5, replace=False)]
+        for _ in range(60):
+            group = ((points[:, None] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
+            centres = np.array([points[group == k].mean(axis=0) if (group == k).any() else centres[k] for k in range(5)])
+        totals.append(((points[:, None] - centres[None]) ** 2).sum(axis=2).min(axis=1).sum())
+    return min(totals)
+
+
+def test_user_segments_are_tight_and_ordered_by_spend(spark):
+    random = np.random.default_rng(3)
+    level = random.gamma(1.0, 3.0, 1500)
+    rows = [(*(int(x) for x in random.poisson(v * np.array([2, 1, 9, 4, 1, 0.5]))), 3.0) for v in level]
+    rows = [(*r[:6], r[5] * float(random.integers(5, 90))) for r in rows] + [(0, 0, 0, 0, 0, 0, 0.0)] * 300
+    profiles, found = segments_of(spark, rows)
+    assert len(found) == len(rows) and set(found.values()) == {1, 2, 3, 4, 5}
+    assert len({found[k] for k, r in enumerate(rows) if not any(r)}) == 1
+    points, segment = np.log1p(np.array(rows)), np.array([found[k] for k in range(len(rows))])
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    total = sum(((points[segment == k] - points[segment == k].mean(axis=0)) ** 2).sum() for k in range(1, 6))
+    assert total <= least_total(points, random) / 0.95
+    spend = [np.mean([r[6] for k, r in enumerate(rows) if found[k] == s]) for s in range(1, 6)]
+    assert spend == sorted(spend, reverse=True)
+
+
+def test_few_distinct_users_make_few_segments(spark):
+    rows = [(1, 1, 5, 0, 0, 0, 0.0), (1, 1, 5, 0, 0, 2, 90.0), (1, 1, 5, 0, 0, 0, 0.0), (1, 1, 7, 0, 0, 1, 40.0)]
+    assert segments_of(spark, rows)[1] == {0: 3, 1: 1, 2: 3, 3: 2}
+    assert segments_of(spark, rows[:1] * 3)[1] == {0: 1, 1: 1, 2: 1}
+    assert segments_of(spark, [])[1] == {}

@@ -549,6 +549,16 @@ def sales_vs_list_price(spark: SparkSession, root: str) -> DataFrame:
     return marketing.sales_vs_list_price(_fct(spark, root), periods)
 
 
+def related_products(spark: SparkSession, root: str) -> DataFrame:
+    return marketing.related_products(_keep(spark, "related_products")(marketing.product_buyers(_fct(spark, root))))
+
+
+def user_segments(spark: SparkSession, root: str) -> DataFrame:
+    keep = _keep(spark, "user_segments")
+    users = keep(analytics.dim_users(_logs(spark, root, "user_segments"), _fct(spark, root)))
+    return marketing.user_segments(keep(marketing.user_profiles_scaled(users)))
+
+
 # ---------------------------------------------------------------- further reports
 
 def product_price_history(spark: SparkSession, root: str) -> DataFrame:
