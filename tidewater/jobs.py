@@ -70,9 +70,9 @@ def audit_sales_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_sales_results(spark: SparkSession, root: str) -> DataFrame:
-    tx, products = _sales_inputs(spark, root)
-    original = sales.sales_by_transaction(tx, products)
-    corrected = sales.daily_product_sales(tx, products)
+    (tx, products), keep = _sales_inputs(spark, root), _keep(spark, "compare_sales_results")
+    original = keep(sales.sales_by_transaction(tx, products))
+    corrected = keep(sales.daily_product_sales(tx, products))
     sales.report_row_counts(original, corrected)
     return sales.compare_sales_results(original, corrected)
 
