@@ -7,6 +7,7 @@ of the notice's length around its rare pairs are compared.
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,18 +92,25 @@ def rare_places(text: str, least: float) -> list[int]:
     return sorted(first.values(), key=lambda k: (-len(words[k] + words[k + 1]), k))[: lacking + 1]
 
 
+def constant(value: object, kind: str) -> Column:
+    """``value`` as one constant of the plan, which Spark reads once, however many parts it has."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def prepared_templates(spark: SparkSession, least: float) -> tuple[Column, Column, Column]:
     """Constants: the templates, all rare pairs, and for each of these the templates with the places that hold it."""
-    hashed = spark.range(1).select(*(word_pairs(F.lit(text)).alias(f"t{k}") for k, (_, text) in enumerate(TEMPLATES))).first()
-    holders: dict[int, list[Column]] = {}
+    texts = constant([text for _, text in TEMPLATES], "array<string>")
+    hashed = spark.range(1).select(F.transform(texts, word_pairs)).first()[0]
+    holders: dict[int, list[dict]] = {}
     for number, ((_, text), pairs) in enumerate(zip(TEMPLATES, hashed)):
         for place in rare_places(text, least):
-            holders.setdefault(pairs[place], []).append(F.struct(F.lit(number).alias("template"), F.lit(place).alias("place")))
-    longs = lambda values: F.array(*(F.lit(v).cast("long") for v in values))
-    templates = F.array(
-        *(F.struct(F.lit(name).alias("license"), longs(dict.fromkeys(pairs)).alias("pairs"), F.lit(len(pairs)).alias("length")) for (name, _), pairs in zip(TEMPLATES, hashed))
+            holders.setdefault(pairs[place], []).append({"template": number, "place": place})
+    templates = [{"license": name, "pairs": list(dict.fromkeys(pairs)), "length": len(pairs)} for (name, _), pairs in zip(TEMPLATES, hashed)]
+    return (
+        constant(templates, "array<struct<license: string, pairs: array<long>, length: int>>"),
+        constant(list(holders), "array<long>"),
+        constant(list(holders.values()), "array<array<struct<template: int, place: int>>>"),
     )
-    return templates, longs(holders), F.array(*(F.array(*found) for found in holders.values()))
 
 
 def find_licenses(docs: DataFrame, text_column: str = "text", least: float = LEAST_SIMILARITY) -> DataFrame:
