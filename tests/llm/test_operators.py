@@ -136,6 +136,22 @@ def test_notices_are_found_inside_longer_pieces(spark):
     assert [x[:2] for x in found[1]] == [("Apache-2.0", 1.0)]
 
 
+def test_tags_and_heads_of_full_texts_are_found(spark):
+    tags = [name for name in dict.fromkeys(name for name, _ in licenses.TEMPLATES)]
+    heads = {
+        "GPL-2.0-only": "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n Copyright (C) 1989, 1991 Free Software Foundation, Inc.,",
+        "LGPL-3.0-only": "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007",
+        "AGPL-3.0-only": "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n\nCopyright (C) 2007",
+        "Apache-2.0": "                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS",
+        "Unlicense": "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy",
+    }
+    expected = [*((name, f"#!/bin/sh\n# SPDX-License-Identifier: {name}\nset -e") for name in tags), *heads.items()]
+    expected += [(None, "SPDX-License-Identifier: EPL-2.0"), (None, "The license identifier is missing."), (None, "Version 3 came out on 29 June 2007.")]
+    rows = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(expected)], "doc_id long, text string")
+    found = {r.doc_id: r.license for r in licenses.find_licenses(rows).collect()}
+    assert [found[k] for k in range(len(expected))] == [name for name, _ in expected]
+
+
 def test_related_licenses_are_told_apart(spark):
     free = "This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
     bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.quality import bind
 
-#: Licences of the GNU family: identifier, what the usual notice calls the work, title and version.
+#: Licences of the GNU family: identifier, what the usual notice calls the work, title, version and date.
 GNU = [
-    ("GPL-2.0", "program", "GNU General Public License", "2"),
-    ("GPL-3.0", "program", "GNU General Public License", "3"),
-    ("LGPL-2.1", "library", "GNU Lesser General Public License", "2.1"),
-    ("LGPL-3.0", "program", "GNU Lesser General Public License", "3"),
-    ("AGPL-3.0", "program", "GNU Affero General Public License", "3"),
+    ("GPL-2.0", "program", "GNU General Public License", "2", "June 1991"),
+    ("GPL-3.0", "program", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.1", "library", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "program", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "program", "GNU Affero General Public License", "3", "19 November 2007"),
 ]
 #: Creative Commons licences by their short names.
 CREATIVE_COMMONS = {
@@ -48,15 +48,21 @@ TEMPLATES = [
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
-    *((f"{name}-only", f"This work is licensed under the {title}, version {version}.") for name, _, title, version in GNU),
-    *((f"{name}-or-later", f"This work is licensed under the {title}, version {version} or later.") for name, _, title, version in GNU),
+    *((f"{name}-only", f"This work is licensed under the {title}, version {version}.") for name, _, title, version, _ in GNU),
+    *((f"{name}-or-later", f"This work is licensed under the {title}, version {version} or later.") for name, _, title, version, _ in GNU),
     *(
         (f"{name}-or-later", f"This {work} is free software: you can redistribute it and/or modify it under the terms of the {title} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
-        for name, work, title, version in GNU
+        for name, work, title, version, _ in GNU
     ),
     *((f"CC-{short}-4.0", f"Licensed under CC {short} 4.0.") for short in CREATIVE_COMMONS),
     *((f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {title} 4.0 International License.") for short, title in CREATIVE_COMMONS.items()),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    # Heads of full licence texts.
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    *((f"{name}-only", f"{title} Version {version}, {date}") for name, _, title, version, date in GNU),
 ]
+# Tags that name the licence of a file.
+TEMPLATES += [(name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(name for name, _ in TEMPLATES)]
 
 #: Similarity from which a piece of text counts as the notice.
 LEAST_SIMILARITY = 0.8
