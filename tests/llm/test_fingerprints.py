@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from tidewater.llm import fingerprints
+from tidewater.llm import fingerprints, jobs
 
 DOCS = "doc_id long, text string, range int, lent int"
 
@@ -60,3 +60,13 @@ def test_groups_hold_the_documents_of_similar_shingles(spark):
             groups[base + copy] = base
     found = {r.id: r.component_id for r in fingerprints.group_by_fingerprints(frame(spark, texts)).collect()}
     assert found == groups
+
+
+def test_comparison_of_a_table_tells_the_groups(spark, sf001):
+    """Nearly all documents that the exact join links are in one group here too, and no others are."""
+    found = {r.doc_id: r.component_id for r in jobs.fingerprint_comparison(spark, sf001).collect()}
+    exact = {r.doc_id: r.component_id for r in jobs.near_duplicate_groups(spark, sf001).collect()}
+    assert found.keys() == exact.keys()
+    linked = [k for k, group in exact.items() if group != k]
+    assert linked and sum(found[k] == exact[k] for k in linked) >= 0.99 * len(linked)
+    assert all(exact[k] == exact[group] for k, group in found.items())

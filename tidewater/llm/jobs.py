@@ -82,8 +82,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fingerprint_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint of each document and of an edited copy, and how like the next document's fingerprint it is."""
-    return fingerprints.compare_with_next(documents(spark, folder, "doc_id", "text")).withColumnRenamed("id", "doc_id")
+    """Fingerprint of each document and of an edited copy, how like the next document's it is, and the group of near duplicates."""
+    docs = documents(spark, folder, "doc_id", "text")
+    groups = fingerprints.group_by_fingerprints(docs).groupBy("id").agg(F.min("component_id").alias("component_id"))
+    return fingerprints.compare_with_next(docs).join(groups, "id", "left").withColumnRenamed("id", "doc_id")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
