@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from tidewater.llm import shingles
 
 
@@ -48,3 +51,12 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 def test_an_empty_table_gives_no_groups(spark):
     assert shingles.group_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_set_is_compared_by_a_fifth_of_its_shingles():
+    texts = pa.array([" ".join(f"w{n}_{k}" for k in range(n + 4)) for n in (1, 9, 100, 700, 1700)])
+    hashes, offsets = shingles.distinct_shingles(texts)
+    frequency = np.zeros(1 << shingles.FREQUENCY_BITS, dtype=np.uint8)
+    _, _, sets, sizes = shingles.sketch_parts(frequency)(pa.array(range(5)), hashes, offsets)
+    rows = {int(size): int((sizes == size).sum()) for size in np.unique(sizes)}
+    assert rows == {1: 1, 9: 2, 100: 21, 700: 141, 1700: 341}
