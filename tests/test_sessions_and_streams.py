@@ -74,6 +74,14 @@ def test_stopped_stream_goes_on_without_loss_or_repeats(spark, data_root, scratc
     assert rows(sessions.close_sessions(spark, log, f"{scratch}/out")) == rows(expected)
 
 
+def test_small_log_files_share_a_batch(spark, scratch):
+    moment = dt.datetime(2025, 6, 1)
+    lines = spark.createDataFrame([(moment, moment.date(), f"no event {k}") for k in range(50)], "received_at timestamp, ingest_date date, line string")
+    lines.repartition(5).write.parquet(f"{scratch}/log")
+    query = sessions.stream_sessions(spark, f"{scratch}/log", f"{scratch}/out")
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [50]
+
+
 def test_sessions_without_late_events_equal_user_sessions(spark, data_root):
     lines = read_table(spark, f"{data_root}/sf0.01", "nav_log_lines")
     us = staging.user_sessions(staging.stg_logs(lines)).select(*sessions.SESSION_SCHEMA.fieldNames())
