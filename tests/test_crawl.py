@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import pathlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import catalog_bruteforce
+from tidewater import jobs
 from tidewater.plans import crawl
 from tidewater.sources.tables import SCHEMAS, read_table
 
@@ -131,3 +134,15 @@ def test_a_failed_listing_page_stops_the_crawl(spark, responses, scratch):
     broken = responses.filter((F.col("endpoint") != "page") | (F.col("status") != 200))
     with pytest.raises(RuntimeError, match="offset=0"):
         crawl.CatalogCrawl(spark, scratch, crawl.recorded_answers(broken)).run(BASE)
+
+
+def test_recorded_answers_land_at_once(spark, scratch):
+    """A made-up page lists 2,500 documents that were never recorded: one write for the page, one for them."""
+    page = json.dumps({"count": 1, "next": None, "results": [{"url": f"d{k}"} for k in range(2500)]})
+    recorded = spark.createDataFrame([(f"{BASE}?limit=100&offset=0", "page", 200, page)], "url string, endpoint string, status int, body string")
+    moment = F.lit("2025-06-01 00:00:00").cast("timestamp")
+    recorded = recorded.withColumns({"fetched_at": moment, "ingest_date": moment.cast("date")})
+    recorded.write.parquet(f"{scratch}/api_responses.parquet")
+    assert jobs.catalog_live_load(spark, scratch, f"{scratch}/out").filter("outcome = 'failed' and attempts = 3").count() == 2500
+    writes = {re.search(r"part-\d+-([0-9a-f-]{36})", name.name)[1] for name in pathlib.Path(f"{scratch}/out/responses").rglob("part-*.parquet")}
+    assert len(writes) == 2

@@ -25,6 +25,8 @@ Fetch = Callable[[DataFrame], DataFrame]
 RESPONSES = "url string, endpoint string, status int, body string, error string, attempts int, fetched_at timestamp, ingest_date date"
 NO_RESULTS = '{"status": 200, "body": "{\\"results\\": []}"}'
 TRIES = len(rest.RETRY_WAITS) + 1
+#: Recorded answers landed at a time. They cost no waiting, while every batch reads the whole record.
+RECORDED_BATCH = 200_000
 
 
 def recorded_answers(responses: DataFrame) -> Fetch:
@@ -37,8 +39,9 @@ def recorded_answers(responses: DataFrame) -> Fetch:
     tries = calls.groupBy("url").agg(F.sort_array(F.collect_list(F.struct("n", F.to_json(F.struct("status", "body", "error")).alias("answer")))).alias("tries"))
     played = tries.select("url", F.col("tries.answer").alias("answers"))
     empty = F.when(F.col("endpoint") == "page", F.array(F.lit(NO_RESULTS))).otherwise(F.array().cast("array<string>"))
+    tasks = responses.sparkSession.sparkContext.defaultParallelism
     return lambda urls: rest.fetch_documents(
-        urls.join(played, "url", "left").withColumn("answers", F.coalesce("answers", empty)), recorded_col="answers").drop("answers")
+        urls.join(played, "url", "left").withColumn("answers", F.coalesce("answers", empty)), partitions=tasks, recorded_col="answers").drop("answers")
 
 
 class CatalogCrawl:
