@@ -60,3 +60,29 @@ def test_a_set_is_compared_by_a_fifth_of_its_shingles():
     _, _, sets, sizes = shingles.sketch_parts(frequency)(pa.array(range(5)), hashes, offsets)
     rows = {int(size): int((sizes == size).sum()) for size in np.unique(sizes)}
     assert rows == {1: 1, 9: 2, 100: 21, 700: 141, 1700: 341}
+
+
+def test_small_tasks_count_only_what_several_documents_share():
+    """Otherwise a table in many files returns nearly every shingle of every file."""
+    texts = [" ".join(["the same line in all of them", *(f"w{n}_{k}" for k in range(300))]) for n in range(20)]
+    (counted,) = shingles.count_frequencies(iter([pa.record_batch({"text": texts})]))
+    assert 3 <= counted.num_rows <= 10 and set(counted.column("documents").to_pylist()) >= {20}
+
+
+def test_long_texts_need_more_than_a_common_line(spark):
+    """Pairs that share one line aren't compared in full; alike ones are, and come once."""
+    rng = random.Random(5)
+    line, base = "one line that many pages have", [f"b{k}" for k in range(6000)]
+    texts = [" ".join([line, *(f"w{rng.randrange(10**9)}" for _ in range(6000))]) for _ in range(12)]
+    texts += [" ".join([*base[:at], "changed", *base[at + 1 :]]) for at in (1000, 3000)]
+    hashes, offsets = shingles.distinct_shingles(pa.array(texts))
+    _, ids, sizes, names, sketches = shingles.find_sets(pa.array(range(len(texts))), hashes, offsets)
+    # The table of frequencies ranks every other shingle behind the common line.
+    frequency = np.ones(1 << shingles.FREQUENCY_BITS, dtype=np.uint8)
+    frequency[(shingles.distinct_shingles(pa.array([line]))[0] >> np.uint64(64 - shingles.FREQUENCY_BITS)).astype(np.int64)] = 0
+    _, parts, owners, counts = shingles.sketch_parts(frequency)(ids, hashes, offsets)
+    placed = spark.createDataFrame(list(zip(parts.tolist(), owners.tolist(), counts.tolist(), owners.tolist())), "part long, set long, size int, group long")
+    sets = spark.createDataFrame([(int(s), x.tolist()) for s, x in zip(names, sketches)], "set long, sketch array<long>")
+    pairs = [tuple(r) for r in shingles.open_pairs(placed, sets, leading=True).collect()]
+    assert [set(p) for p in pairs] == [set(names[12:].tolist())]
+    assert len(shingles.open_pairs(placed, sets, leading=False).collect()) > 30
