@@ -86,3 +86,17 @@ def test_long_texts_need_more_than_a_common_line(spark):
     pairs = [tuple(r) for r in shingles.open_pairs(placed, sets, leading=True).collect()]
     assert [set(p) for p in pairs] == [set(names[12:].tolist())]
     assert len(shingles.open_pairs(placed, sets, leading=False).collect()) > 30
+
+
+def test_sets_that_share_many_parts_leave_the_join_a_few_times(spark):
+    """Not once for each of the 130 parts or so that they share; and no pair is lost."""
+    rng = random.Random(12)
+    pool = [rng.randrange(-(2**63), 2**63) for _ in range(300)]
+    placed = [(part, name, 1000, name) for name in range(20) for part in rng.sample(pool, 200)]
+    placed = spark.createDataFrame(placed, "part long, set long, size int, group long")
+    sets = spark.createDataFrame([(name, [0] * (shingles.SKETCH_BITS // 64)) for name in range(20)], "set long, sketch array<long>")
+    pairs = {(a, b) for b in range(20) for a in range(b)}
+    for leading in (True, False):
+        rows = [(r.a, r.b) for r in shingles.meetings(placed, sets, leading).collect()]
+        assert set(rows) == pairs and len(rows) <= 5 * len(pairs)
+        assert sorted(tuple(r) for r in shingles.open_pairs(placed, sets, leading).collect()) == sorted(pairs)
