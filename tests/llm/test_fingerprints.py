@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import random
+import zlib
 
+import pandas as pd
 import pytest
 
 from tidewater.llm import fingerprints, jobs
@@ -70,3 +72,20 @@ def test_comparison_of_a_table_tells_the_groups(spark, sf001):
     linked = [k for k, group in exact.items() if group != k]
     assert linked and sum(found[k] == exact[k] for k in linked) >= 0.99 * len(linked)
     assert all(exact[k] == exact[group] for k, group in found.items())
+
+
+def test_texts_travel_in_less_than_half_their_bytes():
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzé", k=rng.randint(2, 9))) for _ in range(300)]
+    texts = ["", "é\0 \n", *(" ".join(rng.choices(words, k=600)) for _ in range(50))]
+    sent = fingerprints.packed(pd.Series(texts))
+    assert 2 * sum(map(len, sent)) < sum(len(t.encode()) for t in texts)
+    assert [zlib.decompress(x).decode() for x in sent] == texts
+
+
+def test_rows_that_repeat_an_id_follow_each_other_by_text(spark):
+    texts = [(5, "x y z é x y z"), (5, "a b c d e f g"), (5, "é b c d e f"), (1, "k l m n o p"), (5, "a b c d e f g")]
+    found = sorted((r.id, r.edited_sha256) for r in fingerprints.compare_with_next(frame(spark, texts)).collect())
+    order = sorted(texts, key=lambda row: (-row[0], row[1].encode()))
+    copies = [(k, fingerprints.edited(t, after)) for (k, t), (_, after) in zip(order, order[1:] + order[:1])]
+    assert found == sorted((k, hashlib.sha256(c.encode()).hexdigest()) for k, c in copies)
