@@ -98,5 +98,5 @@ def test_sets_that_share_many_parts_leave_the_join_a_few_times(spark):
     pairs = {(a, b) for b in range(20) for a in range(b)}
     for leading in (True, False):
         rows = [(r.a, r.b) for r in shingles.meetings(placed, sets, leading).collect()]
-        assert set(rows) == pairs and len(rows) <= 5 * len(pairs)
+        assert set(rows) == pairs and len(rows) <= 1.5 * len(pairs)
         assert sorted(tuple(r) for r in shingles.open_pairs(placed, sets, leading).collect()) == sorted(pairs)
